@@ -1,0 +1,66 @@
+"""The per-id state function of the change stream.
+
+It runs in the executors' Python workers. This module is shipped to them by value
+(it imports only pandas and PySpark), so executors need not have the package installed.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+CHANGE_SCHEMA = "sign int, store_nbr long, item_nbr long, date date, unit_sales double, onpromotion boolean"
+STATE_SCHEMA = "loaded_at timestamp, store_nbr long, item_nbr long, date date, unit_sales double, onpromotion boolean"
+VALUE_COLUMNS = ["store_nbr", "item_nbr", "date", "unit_sales", "onpromotion"]
+
+
+def _value(v):
+    if v is None:
+        return None
+    if not isinstance(v, str) and pd.isna(v):
+        return None
+    return v
+
+
+def _newest(batches: Iterator[pd.DataFrame]):
+    best, best_at = None, None
+    for pdf in batches:
+        at = pdf["loaded_at"].to_numpy()
+        i = int(at.argmax())
+        if best_at is None or at[i] > best_at:
+            best, best_at = pdf.iloc[i], at[i]
+    return best, best_at
+
+
+def supersede(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """For one record id: when an arrival is newer than the stored version, emit
+    (-1, old values) and (+1, new values) and store the new version. Exact copies and
+    older arrivals change nothing."""
+    newest, newest_at = _newest(batches)
+    newest_at = pd.Timestamp(newest_at)
+    if newest_at.tzinfo is not None:
+        newest_at = newest_at.tz_convert("UTC").tz_localize(None)
+    old = state.get if state.exists else None
+    if old is not None:
+        old_at = pd.Timestamp(old[0])
+        if old_at.tzinfo is not None:
+            old_at = old_at.tz_convert("UTC").tz_localize(None)
+        if old_at >= newest_at:
+            return
+    new_values = [_value(newest[c]) for c in VALUE_COLUMNS]
+    columns = {c: [] for c in ["sign", *VALUE_COLUMNS]}
+    if old is not None:
+        columns["sign"].append(-1)
+        for c, v in zip(VALUE_COLUMNS, old[1:]):
+            columns[c].append(_value(v))
+    columns["sign"].append(1)
+    for c, v in zip(VALUE_COLUMNS, new_values):
+        columns[c].append(v)
+    state.update((newest_at.to_pydatetime(), *new_values))
+    yield pd.DataFrame(columns)
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
