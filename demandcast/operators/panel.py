@@ -8,7 +8,8 @@ Plan shape: the sparse rows are shuffled once, by unit. The zero rows of the gri
 generated inside the same partitions (each unit explodes the index of observed dates and
 looks the date up in a broadcast date dictionary, an equi-join), so the daily sum and
 every later window over the unit reuse that single partitioning. The date dictionary
-holds one row per observed calendar day; its size is checked before it is broadcast.
+holds one row per observed calendar day, so it stays small however many series and
+records there are, and is broadcast.
 """
 
 from __future__ import annotations
@@ -19,10 +20,6 @@ from pyspark.sql import functions as F
 from demandcast.functions.keys import unit_key
 from demandcast.sources.feed import current_records
 
-# Largest date dictionary broadcast to every task: about 270 years of daily dates.
-MAX_BROADCAST_DATES = 100_000
-
-
 def selection_input(feed: DataFrame) -> DataFrame:
     """Sales rows used to pick and model series: current records with an item and a
     non-negative value (returns dropped, zeros kept), keyed by ``unit_id``."""
@@ -44,18 +41,20 @@ def daily_unit_sales(sales: DataFrame, unit: str = "unit_id", value: str = "unit
     )
 
 
-def date_dictionary(sales: DataFrame) -> tuple[DataFrame, int]:
-    """Distinct observed dates numbered 1..n in ascending order, and n.
+def date_dictionary(sales: DataFrame) -> DataFrame:
+    """Distinct observed dates numbered 1..n in ascending order, each row carrying n.
 
-    The numbering window has no partition key, but it runs on distinct dates only, at
-    most one row per calendar day of the history.
+    It holds at most one row per calendar day of the history (a bound that does not
+    grow with the number of series or records), so it is always broadcast. The
+    numbering window has no partition key, but it runs on these distinct dates only.
     """
-    dates = sales.select("date").distinct()
-    n_dates = dates.count()
-    numbered = dates.withColumn("_date_idx", F.row_number().over(Window.orderBy("date")))
-    if n_dates <= MAX_BROADCAST_DATES:
-        numbered = F.broadcast(numbered)
-    return numbered, n_dates
+    dates = sales.select("date").where(F.col("date").isNotNull()).distinct()
+    numbered = dates.select(
+        "date",
+        F.row_number().over(Window.orderBy("date")).alias("_date_idx"),
+        F.count(F.lit(1)).over(Window.partitionBy()).alias("_n_dates"),
+    )
+    return F.broadcast(numbered)
 
 
 def densify(
@@ -80,7 +79,7 @@ def densify(
     unit_cols = unit_cols or ["unit_id"]
     unit = unit_cols[0]
     rows = sales.where(F.col(unit).isNotNull()).select(*unit_cols, "date", value, *flags)
-    dates, n_dates = date_dictionary(rows)
+    dates = date_dictionary(rows)
     flag_aggs = [F.max(F.coalesce(F.col(f), F.lit(False)).cast("int")).alias(f) for f in flags]
     daily = (
         rows.repartition(unit)
@@ -90,7 +89,7 @@ def densify(
     )
     in_unit = Window.partitionBy(unit).orderBy("_date_idx")
     first_idx = F.coalesce(F.lag("_date_idx").over(in_unit), F.lit(0)) + 1
-    last_idx = F.when(F.lead("_date_idx").over(in_unit).isNull(), F.lit(n_dates)).otherwise(
+    last_idx = F.when(F.lead("_date_idx").over(in_unit).isNull(), F.col("_n_dates")).otherwise(
         F.col("_date_idx")
     )
     bounded = daily.select(
@@ -109,7 +108,8 @@ def densify(
         F.explode(F.sequence("_first_idx", "_last_idx")).alias("_grid_idx"),
     )
     on_sale_day = F.col("_grid_idx") == F.col("_date_idx")
-    return filled.join(dates.withColumnRenamed("_date_idx", "_grid_idx"), "_grid_idx").select(
+    grid_dates = dates.select("date", F.col("_date_idx").alias("_grid_idx"))
+    return filled.join(grid_dates, "_grid_idx").select(
         *unit_cols,
         "date",
         F.when(on_sale_day, F.col("_value")).otherwise(F.lit(0.0)).alias(value),

@@ -78,9 +78,19 @@ def dense_selected_panel(selected: DataFrame) -> DataFrame:
     )
 
 
-def enrich_panel(panel: DataFrame, holidays: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """93 columns over a dense selected panel (with ``onpromotion``); see module doc."""
-    dates = panel.select("date").distinct()
+def enrich_panel(
+    panel: DataFrame,
+    holidays: DataFrame,
+    products: DataFrame,
+    stores: DataFrame,
+    dates: DataFrame | None = None,
+) -> DataFrame:
+    """93 columns over a dense selected panel (with ``onpromotion``); see module doc.
+
+    ``dates`` are the panel's dates; pass the sparse rows the panel was built from to
+    derive them without recomputing the panel.
+    """
+    dates = (dates if dates is not None else panel).select("date").distinct()
     flags = F.broadcast(holiday_flags(dates, holidays))
     distance = F.broadcast(holiday_distance(dates, holidays))
     enriched = attach_attributes(panel.join(flags, "date"), products, stores)
@@ -106,7 +116,8 @@ def build_enriched_features(
     feed: DataFrame, holidays: DataFrame, products: DataFrame, stores: DataFrame
 ) -> DataFrame:
     """Selection, densification and enrichment from the raw feed in one plan."""
-    return enrich_panel(dense_selected_panel(selected_sales(feed)), holidays, products, stores)
+    selected = selected_sales(feed)
+    return enrich_panel(dense_selected_panel(selected), holidays, products, stores, dates=selected)
 
 
 ENRICHED_DROP = ["unit_id", "item_nbr", "store_nbr", "date", "unit_sales", "cluster"]

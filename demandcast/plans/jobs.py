@@ -36,7 +36,6 @@ from demandcast.operators.windows import (
     year_ago_columns,
 )
 from demandcast.plans.features import (
-    build_enriched_features,
     build_script_features,
     dense_selected_panel,
     enrich_panel,
@@ -190,7 +189,9 @@ def moving_average_baseline_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def _selection_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return selection_input(_t(spark, tables_dir, "store_item_sales"))
+    """Valid current records, materialized once: resolving the feed is the costliest
+    shuffle of the whole chain, and profiles read the result more than once."""
+    return selection_input(_t(spark, tables_dir, "store_item_sales")).checkpoint()
 
 
 def sale_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,7 +228,9 @@ def select_stable_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _selected(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return select_stable(_selection_rows(spark, tables_dir))
+    """Rows of the stable series, materialized once: the panel, its date dictionary and
+    the attribute joins all start from them."""
+    return select_stable(_selection_rows(spark, tables_dir)).checkpoint()
 
 
 def _dense_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,16 +258,19 @@ def promotion_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_enriched_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 93-column feature table of the experiments."""
-    return build_enriched_features(
-        _t(spark, tables_dir, "store_item_sales"),
+    selected = _selected(spark, tables_dir)
+    return enrich_panel(
+        dense_selected_panel(selected),
         _t(spark, tables_dir, "holidays_events"),
         _t(spark, tables_dir, "products"),
         _t(spark, tables_dir, "stores"),
+        dates=selected,
     )
 
 
 def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_enriched_features_job(spark, tables_dir)
+    """The enriched feature table, materialized once for jobs that read it repeatedly."""
+    return build_enriched_features_job(spark, tables_dir).checkpoint()
 
 
 # ---------------------------------------------------------------- holidays and context
@@ -295,20 +301,22 @@ def describe_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return P.describe_transactions(_t(spark, tables_dir, "store_transactions"))
 
 
-def _panel_flags(spark: SparkSession, tables_dir: str, panel: DataFrame) -> DataFrame:
-    return holiday_flags(panel.select("date"), _t(spark, tables_dir, "holidays_events"))
+def _panel_with_flags(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The dense panel and the holiday count of each of its dates (taken from the
+    selected rows, which have the same dates, so the panel is not computed twice)."""
+    selected = _selected(spark, tables_dir)
+    flags = holiday_flags(selected.select("date"), _t(spark, tables_dir, "holidays_events"))
+    return dense_selected_panel(selected), flags
 
 
 def mean_by_holiday_level_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each series' mean sales on days with 0, 1, 2 or more holidays."""
-    panel = _dense_panel(spark, tables_dir)
-    return P.mean_by_holiday_level(panel, _panel_flags(spark, tables_dir, panel))
+    return P.mean_by_holiday_level(*_panel_with_flags(spark, tables_dir))
 
 
 def daily_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total sales of the selected series per day, with the holiday count."""
-    panel = _dense_panel(spark, tables_dir)
-    return P.daily_totals(panel, _panel_flags(spark, tables_dir, panel))
+    return P.daily_totals(*_panel_with_flags(spark, tables_dir))
 
 
 def monthly_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -318,8 +326,7 @@ def monthly_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def oil_sales_correlation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation of the daily oil price with total daily sales of the selected series."""
-    panel = _dense_panel(spark, tables_dir)
-    totals = P.daily_totals(panel, _panel_flags(spark, tables_dir, panel))
+    totals = P.daily_totals(*_panel_with_flags(spark, tables_dir))
     return P.oil_sales_correlation(totals, _t(spark, tables_dir, "oil_prices"))
 
 
@@ -342,20 +349,22 @@ def _test_folds(panel: DataFrame) -> DataFrame:
 
 
 def assign_test_folds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test dates from the test start, numbered into folds of 92 panel dates."""
-    return _test_folds(_dense_panel(spark, tables_dir))
+    """Test dates from the test start, numbered into folds of 92 panel dates (the
+    panel's dates are those of the selected rows)."""
+    return _test_folds(_selected(spark, tables_dir))
 
 
 def fold_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dates, first and last date of every fold."""
-    return fold_bounds(_test_folds(_dense_panel(spark, tables_dir)))
+    return fold_bounds(_test_folds(_selected(spark, tables_dir)))
 
 
 def backtest_splits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled panel rows paired with the folds they train or test."""
-    panel = _dense_panel(spark, tables_dir)
+    selected = _selected(spark, tables_dir)
+    panel = dense_selected_panel(selected)
     labelled = add_horizon_targets(panel, horizons=(7,)).where(F.col("target_07").isNotNull())
-    return backtest_splits(labelled.select("unit_id", "date"), _test_folds(panel)).select("unit_id", "date", "fold", "role")
+    return backtest_splits(labelled.select("unit_id", "date"), _test_folds(selected)).select("unit_id", "date", "fold", "role")
 
 
 def target_encode_categories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
