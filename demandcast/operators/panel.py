@@ -41,6 +41,16 @@ def daily_unit_sales(sales: DataFrame, unit: str = "unit_id", value: str = "unit
     )
 
 
+def panel_partitions(spark) -> int:
+    """Number of per-unit partitions of the panel: the session's shuffle partition count.
+
+    The panel is small in bytes but costly per row (dozens of window features), so the
+    count is fixed rather than left to adaptive coalescing, which sizes partitions by
+    bytes and would squeeze a modest panel into a single task.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def date_dictionary(sales: DataFrame) -> DataFrame:
     """Distinct observed dates numbered 1..n in ascending order, each row carrying n.
 
@@ -82,7 +92,7 @@ def densify(
     dates = date_dictionary(rows)
     flag_aggs = [F.max(F.coalesce(F.col(f), F.lit(False)).cast("int")).alias(f) for f in flags]
     daily = (
-        rows.repartition(unit)
+        rows.repartition(panel_partitions(sales.sparkSession), unit)
         .groupBy(*unit_cols, "date")
         .agg(F.coalesce(F.sum(value), F.lit(0.0)).alias(value), *flag_aggs)
         .join(dates, "date")

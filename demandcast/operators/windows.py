@@ -61,47 +61,86 @@ def _interpolated(sorted_values: Column, q: float, w: int) -> Column:
     return low + (sorted_values.getItem(lower + 1) - low) * F.lit(frac)
 
 
-def add_rolling_stats(
-    panel: DataFrame, y: str = "unit_sales", unit: str = "unit_id", windows=ROLLING_WINDOWS
-) -> DataFrame:
-    """Append ``abs_change`` and, per window size, exact quantiles 0.1/0.5/0.9, mean,
-    mean of non-zero values, sample std, sum of squares and the non-zero and zero shares.
-
-    Quantiles sort the frame's values once (``sort_array(collect_list)``) and interpolate
-    linearly, which is cheaper than three exact ``percentile`` aggregates per frame.
-    """
+def rolling_stage(y: str = "unit_sales", unit: str = "unit_id", windows=ROLLING_WINDOWS) -> list[Column]:
+    """Window expressions behind :func:`rolling_finish`: ``abs_change`` and the lags
+    ``_rl1`` .. ``_rl{w-1}`` that, with the current value, make up the largest frame."""
     spec = series_window(unit)
     v = F.col(y).cast("double")
     stage = [F.abs(v - F.lag(v).over(spec)).alias("abs_change")]
+    stage += [F.lag(v, k).over(spec).alias(f"_rl{k}") for k in range(1, max(windows))]
+    return stage
+
+
+def _sum(cols: list[Column]) -> Column:
+    total = cols[0]
+    for c in cols[1:]:
+        total = total + c
+    return total
+
+
+def _frame_parts(y: str, windows) -> list[Column]:
+    """Per window: the frame's sum, non-zero count, sum of squares and sorted values,
+    NULL until the frame is full (the row w - 1 back exists)."""
+    v = F.col(y).cast("double")
+    out = []
     for w in windows:
-        frame = spec.rowsBetween(-(w - 1), Window.currentRow)
-
-        def full(e: Column, w=w, frame=frame) -> Column:
-            return F.when(F.count(v).over(frame) == w, e)
-
-        stage += [
-            full(F.sort_array(F.collect_list(v).over(frame))).alias(f"_sorted_w{w}"),
-            full(F.avg(v).over(frame)).alias(f"{y}_roll_mean_w{w}"),
-            full(F.avg(F.nullif(v, F.lit(0.0))).over(frame)).alias(f"non_zero_{y}_roll_mean_w{w}"),
-            full(F.stddev_samp(v).over(frame)).alias(f"{y}_roll_std_w{w}"),
-            full(F.sum(v * v).over(frame)).alias(f"{y}_roll_squared_sum_w{w}"),
-            full(F.avg((v != 0).cast("double")).over(frame)).alias(f"{y}_roll_nonzero_prop_w{w}"),
+        vals = [v] + [F.col(f"_rl{k}") for k in range(1, w)]
+        full = F.col(f"_rl{w - 1}").isNotNull() if w > 1 else F.lit(True)
+
+        def guarded(e: Column, full=full) -> Column:
+            return F.when(full, e)
+
+        out += [
+            guarded(_sum(vals)).alias(f"_sum_w{w}"),
+            guarded(_sum([F.when(x != 0, F.lit(1.0)).otherwise(F.lit(0.0)) for x in vals])).alias(f"_nz_w{w}"),
+            guarded(_sum([x * x for x in vals])).alias(f"_sq_w{w}"),
+            guarded(F.sort_array(F.array(*vals))).alias(f"_sorted_w{w}"),
         ]
-    staged = panel.select("*", *stage)
-    out = []
+    return out
+
+
+def rolling_finish(y: str = "unit_sales", windows=ROLLING_WINDOWS) -> list[Column]:
+    """``abs_change`` and the rolling columns, in order, from :func:`rolling_stage`
+    (apply after :func:`rolling_parts`)."""
+    v = F.col(y).cast("double")
+    out = [F.col("abs_change")]
     for w in windows:
-        s = F.col(f"_sorted_w{w}")
-        out += [_interpolated(s, q, w).alias(f"{y}_roll_{_quantile_name(q)}_w{w}") for q in ROLLING_QUANTILES]
+        vals = [v] + [F.col(f"_rl{k}") for k in range(1, w)]
+        sorted_vals = F.col(f"_sorted_w{w}")
+        spread = _sum([(x - F.col(f"_mean_w{w}")) * (x - F.col(f"_mean_w{w}")) for x in vals])
+        out += [_interpolated(sorted_vals, q, w).alias(f"{y}_roll_{_quantile_name(q)}_w{w}") for q in ROLLING_QUANTILES]
         out += [
-            F.col(f"{y}_roll_mean_w{w}"),
-            F.col(f"non_zero_{y}_roll_mean_w{w}"),
-            F.col(f"{y}_roll_std_w{w}"),
-            F.col(f"{y}_roll_squared_sum_w{w}"),
-            F.col(f"{y}_roll_nonzero_prop_w{w}"),
-            (F.lit(1.0) - F.col(f"{y}_roll_nonzero_prop_w{w}")).alias(f"{y}_roll_zero_prop_w{w}"),
+            F.col(f"_mean_w{w}").alias(f"{y}_roll_mean_w{w}"),
+            F.when(F.col(f"_nz_w{w}") > 0, F.col(f"_sum_w{w}") / F.col(f"_nz_w{w}")).alias(f"non_zero_{y}_roll_mean_w{w}"),
+            (F.sqrt(spread / F.lit(float(w - 1))) if w > 1 else F.lit(None).cast("double")).alias(f"{y}_roll_std_w{w}"),
+            F.col(f"_sq_w{w}").alias(f"{y}_roll_squared_sum_w{w}"),
+            (F.col(f"_nz_w{w}") / F.lit(float(w))).alias(f"{y}_roll_nonzero_prop_w{w}"),
+            (F.lit(1.0) - F.col(f"_nz_w{w}") / F.lit(float(w))).alias(f"{y}_roll_zero_prop_w{w}"),
         ]
-    keep = [c for c in panel.columns] + ["abs_change"]
-    return staged.select(*keep, *out)
+    return out
+
+
+def rolling_parts(df: DataFrame, y: str = "unit_sales", windows=ROLLING_WINDOWS) -> DataFrame:
+    """Per-frame sums, counts, squares, sorted values and means, as plain projections
+    over the lag columns of :func:`rolling_stage` (whole-stage code generated)."""
+    parts = df.select("*", *_frame_parts(y, windows))
+    return parts.select("*", *[(F.col(f"_sum_w{w}") / F.lit(float(w))).alias(f"_mean_w{w}") for w in windows])
+
+
+def add_rolling_stats(
+    panel: DataFrame, y: str = "unit_sales", unit: str = "unit_id", windows=ROLLING_WINDOWS
+) -> DataFrame:
+    """Append ``abs_change`` and, per window size, exact quantiles 0.1/0.5/0.9, mean,
+    mean of non-zero values, sample std, sum of squares and the non-zero and zero shares.
+
+    The frame of w rows is the current value and the lags 1 .. w - 1, all produced by
+    one Window pass of cheap offset functions; every statistic is then a row-wise
+    expression over those w columns. Quantiles sort the w values once and interpolate
+    linearly at q(w - 1); the standard deviation is the two-pass sum of squared
+    deviations from the frame mean.
+    """
+    staged = rolling_parts(panel.select("*", *rolling_stage(y, unit, windows)), y, windows)
+    return staged.select(*panel.columns, *rolling_finish(y, windows))
 
 
 def lag_columns(y: str = "unit_sales", lags=LAGS) -> list[str]:
@@ -110,17 +149,25 @@ def lag_columns(y: str = "unit_sales", lags=LAGS) -> list[str]:
     return names
 
 
-def add_lags(panel: DataFrame, y: str = "unit_sales", unit: str = "unit_id", lags=LAGS) -> DataFrame:
-    """Append lags 0..14 (lag 0 is the value itself) and the ratios of consecutive lags."""
+def lag_stage(y: str = "unit_sales", unit: str = "unit_id", lags=LAGS) -> list[Column]:
     spec = series_window(unit)
     v = F.col(y).cast("double")
-    lagged = [(v if k == 0 else F.lag(v, k).over(spec)).alias(f"{y}_lag{k}") for k in lags]
-    staged = panel.select("*", *lagged)
+    return [(v if k == 0 else F.lag(v, k).over(spec)).alias(f"{y}_lag{k}") for k in lags]
+
+
+def lag_finish(y: str = "unit_sales", lags=LAGS) -> list[Column]:
+    """Lag columns and the ratios of consecutive lags, from :func:`lag_stage`."""
     ratios = [
         lag_ratio(F.col(f"{y}_lag{k}"), F.col(f"{y}_lag{k + 1}")).alias(f"{y}_lag{k}_over_lag{k + 1}")
         for k in lags[:-1]
     ]
-    return staged.select("*", *ratios)
+    return [F.col(f"{y}_lag{k}") for k in lags] + ratios
+
+
+def add_lags(panel: DataFrame, y: str = "unit_sales", unit: str = "unit_id", lags=LAGS) -> DataFrame:
+    """Append lags 0..14 (lag 0 is the value itself) and the ratios of consecutive lags."""
+    staged = panel.select("*", *lag_stage(y, unit, lags))
+    return staged.select(*panel.columns, *lag_finish(y, lags))
 
 
 def year_ago_columns(y: str = "unit_sales", center=YEAR_AGO_CENTER, spread=YEAR_AGO_SPREAD) -> list[str]:
@@ -135,12 +182,15 @@ def add_year_ago_lags(
     spread: int = YEAR_AGO_SPREAD,
 ) -> DataFrame:
     """Append the values ``center - spread`` .. ``center + spread`` rows back."""
+    return panel.select("*", *year_ago_stage(y, unit, center, spread))
+
+
+def year_ago_stage(
+    y: str = "unit_sales", unit: str = "unit_id", center: int = YEAR_AGO_CENTER, spread: int = YEAR_AGO_SPREAD
+) -> list[Column]:
     spec = series_window(unit)
     v = F.col(y).cast("double")
-    return panel.select(
-        "*",
-        *[F.lag(v, k).over(spec).alias(f"{y}_y_ago_lag{k}") for k in range(center - spread, center + spread + 1)],
-    )
+    return [F.lag(v, k).over(spec).alias(f"{y}_y_ago_lag{k}") for k in range(center - spread, center + spread + 1)]
 
 
 def target_name(h: int) -> str:

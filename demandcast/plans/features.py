@@ -24,12 +24,15 @@ from demandcast.operators.panel import densify, selection_input
 from demandcast.operators.selection import select_stable
 from demandcast.operators.windows import (
     add_horizon_targets,
-    add_lags,
-    add_rolling_stats,
-    add_year_ago_lags,
     lag_columns,
+    lag_finish,
+    lag_stage,
     rolling_columns,
+    rolling_finish,
+    rolling_parts,
+    rolling_stage,
     year_ago_columns,
+    year_ago_stage,
 )
 
 SCRIPT_KEYS = ["unit_id", "date"]
@@ -38,8 +41,16 @@ ENRICHED_BASE = ["unit_id", "item_nbr", "store_nbr", "date", "unit_sales"]
 
 def series_features(panel: DataFrame, y: str = "unit_sales", unit: str = "unit_id") -> DataFrame:
     """Add the 72 lag and rolling columns (lags and ratios, year-ago lags, abs_change and
-    rolling statistics) to a zero-filled panel."""
-    return add_rolling_stats(add_year_ago_lags(add_lags(panel, y, unit), y, unit), y, unit)
+    rolling statistics) to a zero-filled panel.
+
+    Every window expression is in one projection, so Spark plans one Window operator
+    over one sort of each unit's rows; ratios and quantiles follow in a plain projection.
+    """
+    staged = panel.select("*", *lag_stage(y, unit), *year_ago_stage(y, unit), *rolling_stage(y, unit))
+    staged = rolling_parts(staged, y)
+    return staged.select(
+        *panel.columns, *lag_finish(y), *[F.col(c) for c in year_ago_columns(y)], *rolling_finish(y)
+    )
 
 
 def series_feature_columns(y: str = "unit_sales") -> list[str]:

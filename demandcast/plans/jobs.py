@@ -42,7 +42,7 @@ from demandcast.plans.features import (
 )
 from demandcast.sources.feed import current_records, ingest_history, sales_history, validate_feed
 from demandcast.sources.tables import read_table
-from demandcast.storage import dataset_tag, shared_path
+from demandcast.storage import dataset_tag, materialize, shared_path
 
 
 def output_path(spark: SparkSession, tables_dir: str, name: str) -> str:
@@ -191,7 +191,7 @@ def moving_average_baseline_job(spark: SparkSession, tables_dir: str) -> DataFra
 def _selection_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid current records, materialized once: resolving the feed is the costliest
     shuffle of the whole chain, and profiles read the result more than once."""
-    return selection_input(_t(spark, tables_dir, "store_item_sales")).checkpoint()
+    return materialize(spark, selection_input(_t(spark, tables_dir, "store_item_sales")), "selection-input")
 
 
 def sale_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,7 +230,7 @@ def select_stable_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _selected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the stable series, materialized once: the panel, its date dictionary and
     the attribute joins all start from them."""
-    return select_stable(_selection_rows(spark, tables_dir)).checkpoint()
+    return materialize(spark, select_stable(_selection_rows(spark, tables_dir)), "selected-sales")
 
 
 def _dense_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,7 +270,7 @@ def build_enriched_features_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enriched feature table, materialized once for jobs that read it repeatedly."""
-    return build_enriched_features_job(spark, tables_dir).checkpoint()
+    return materialize(spark, build_enriched_features_job(spark, tables_dir), "enriched-features")
 
 
 # ---------------------------------------------------------------- holidays and context

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast.sources.tables import SALES_FEED, write_table
+from demandcast.storage import materialize
 
 FEED_COLUMNS = [f.name for f in SALES_FEED.fields]
 HISTORY_COLUMNS = ["date", "store_nbr", "item_nbr", "unit_sales", "onpromotion"]
@@ -71,7 +72,7 @@ def validate_feed(
 ) -> DataFrame:
     """Write clean current records to ``clean_path`` and bad ones with their reason to
     ``quarantine_path``; return the quarantine table (``id``, ``reason``)."""
-    flagged = flag_bad_records(current_records(feed), stores).checkpoint()
+    flagged = materialize(spark, flag_bad_records(current_records(feed), stores), "flagged-sales")
     write_table(flagged.where(F.col("reason").isNull()).drop("reason"), clean_path)
     write_table(flagged.where(F.col("reason").isNotNull()).select("id", "reason"), quarantine_path)
     return spark.read.parquet(quarantine_path)

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -64,3 +65,15 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 def is_complete_table(spark: SparkSession, path: str) -> bool:
     """True when a table folder was fully written (Spark leaves ``_SUCCESS`` on commit)."""
     return path_exists(spark, posixpath.join(path, "_SUCCESS"))
+
+
+def materialize(spark: SparkSession, df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table below the shared folder and read it back.
+
+    This cuts the lineage of an expensive intermediate that several later steps read:
+    it is computed exactly once, stored columnar and compressed, and survives the loss
+    of any executor. Each call writes a new folder (``stage/<label>-<id>``).
+    """
+    path = shared_path(spark, "stage", f"{label}-{uuid.uuid4().hex[:16]}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
