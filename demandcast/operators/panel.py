@@ -112,14 +112,13 @@ def densify(
     )
     filled = bounded.select(
         *unit_cols,
-        "_date_idx",
+        F.col("_date_idx").alias("_sale_idx"),
         "_value",
         *[f"_flag_{f}" for f in flags],
-        F.explode(F.sequence("_first_idx", "_last_idx")).alias("_grid_idx"),
+        F.explode(F.sequence("_first_idx", "_last_idx")).alias("_date_idx"),
     )
-    on_sale_day = F.col("_grid_idx") == F.col("_date_idx")
-    grid_dates = dates.select("date", F.col("_date_idx").alias("_grid_idx"))
-    return filled.join(grid_dates, "_grid_idx").select(
+    on_sale_day = F.col("_date_idx") == F.col("_sale_idx")
+    return filled.join(dates, "_date_idx").select(
         *unit_cols,
         "date",
         F.when(on_sale_day, F.col("_value")).otherwise(F.lit(0.0)).alias(value),

@@ -172,8 +172,7 @@ def build_script_features_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def moving_average_baseline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score a 7-row trailing mean as the 7-row-ahead forecast of every series:
     rows scored, WAPE and MAE."""
-    rows = selection_input(_t(spark, tables_dir, "store_item_sales"))
-    panel = densify(rows.select("unit_id", "date", "unit_sales"))
+    panel = densify(_selection_rows(spark, tables_dir).select("unit_id", "date", "unit_sales"))
     spec = series_window()
     frame = spec.rowsBetween(-6, Window.currentRow)
     scored = panel.select(
