@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.calendar import calendar_features
 from demandcast.functions.forecast import clip_round, row_ape
-from demandcast.operators.encoding import apply_target_encoding, fit_target_encoding, ordered_target_encode
+from demandcast.operators.encoding import (
+    apply_grouped_target_encoding,
+    apply_target_encoding,
+    fit_grouped_target_encoding,
+    fit_target_encoding,
+    ordered_target_encode,
+)
 from demandcast.operators.folds import assign_test_folds, backtest_splits
 from demandcast.operators.holidays import holiday_distance, holiday_flags
 from demandcast.operators.metrics import error_summary, model_comparison, post_process
@@ -203,3 +209,17 @@ def test_horizon_targets_leave_h_nulls_per_unit(spark, n_units):
     out = add_horizon_targets(panel, horizons=(7,))
     nulls = out.where(F.col("target_07").isNull()).groupBy("unit_id").count().collect()
     assert sorted(r["count"] for r in nulls) == [7] * n_units
+
+
+def test_grouped_encoding_matches_per_group_fits(spark):
+    rows = [(g, "A" if i % 3 else ("B" if i % 2 else None), float(i * (g + 1) % 7)) for g in range(3) for i in range(10)]
+    df = spark.createDataFrame(rows, "grp int, family string, unit_sales double")
+    lookup = fit_grouped_target_encoding(df, ["grp"], ["family"])
+    new = spark.createDataFrame([(g, v) for g in range(3) for v in ("A", "B", None, "Z")], "grp int, family string")
+    got = {(r.grp, r.family_raw): r.family for r in apply_grouped_target_encoding(
+        new.withColumn("family_raw", F.col("family")), lookup, ["grp"], ["family"]).collect()}
+    for g in range(3):
+        single = fit_target_encoding(df.where(F.col("grp") == g), ["family"])
+        enc = {r.family: r.family_enc for r in apply_target_encoding(new.where(F.col("grp") == g), single, ["family"]).collect()}
+        for v in ("A", "B", None, "Z"):
+            assert _approx(got[(g, v)], enc[v]), (g, v)
