@@ -1,9 +1,9 @@
 """Shared storage locations for tables, models and checkpoints.
 
 Jobs that persist intermediate tables, models or streaming progress need a folder every
-executor can reach. The cluster names it in ``spark.checkpoint.dir``; when that is unset
-(a local session, a test) the session's warehouse folder is used instead and registered
-as the checkpoint folder, so ``DataFrame.checkpoint()`` works everywhere.
+executor can reach. The cluster names it in ``spark.checkpoint.dir``. Models and backtest
+results lie directly below it, so a later session with the same setting finds them again.
+Only a local session may leave the setting out; it then uses its warehouse folder.
 """
 
 from __future__ import annotations
@@ -16,16 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the shared folder for this session, setting the checkpoint folder if unset."""
+    """Return the shared folder as configured, the same for every session that names it.
+
+    Raises ``RuntimeError`` on a cluster whose session names no shared folder.
+    """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir")
-            root = posixpath.join(warehouse.rstrip("/"), "demandcast_checkpoints")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = posixpath.join(warehouse.rstrip("/"), "demandcast_checkpoints")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
     return root
 
 
@@ -72,8 +75,21 @@ def materialize(spark: SparkSession, df: DataFrame, label: str = "stage") -> Dat
 
     This cuts the lineage of an expensive intermediate that several later steps read:
     it is computed exactly once, stored columnar and compressed, and survives the loss
-    of any executor. Each call writes a new folder (``stage/<label>-<id>``).
+    of any executor. Each call writes a new folder (``stage/<label>-<id>``), which the
+    file system removes when the application ends.
     """
     path = shared_path(spark, "stage", f"{label}-{uuid.uuid4().hex[:16]}")
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
+    fs, hpath = _hadoop_path(spark, path)
+    fs.deleteOnExit(hpath)
     return spark.read.parquet(path)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder and cut its lineage.
+
+    For narrow intermediates: Spark removes the files once nothing refers to them any
+    more, if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint()
