@@ -12,9 +12,10 @@ own language need not be known.
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ DISCOUNT = 0.75
 # Languages with counts of their own; all rarer ones count as one.
 MOST_LANGUAGES = 16
 BYTES = 256
+# Smaller path sums are taken in log space.
+LEAST_SUM = 1e-250
 
 
 @dataclass(frozen=True)
@@ -46,48 +49,52 @@ class Spelling:
     pieces: Vocabulary
     byte: float
 
-    def lattice(self):
-        """Return ``forward(text)``: positions with scaled path sums, and the edges between them."""
-        automaton = self.pieces.automaton(lambda piece, p: (len(piece), piece, p))
-        matches_in = automaton.iter if self.pieces.scores else lambda text: iter(())
-        reach = max(map(len, self.pieces.scores), default=1)
-
-        def forward(text: str) -> tuple[list[float], list[list], float]:
-            sums, edges, log_scale = [1.0], [], 0.0
-            matches = iter(matches_in(text))
-            last, found = next(matches, (-1, None))
-            for end in range(1, len(text) + 1):
-                into, total, single = [], 0.0, False
-                while last == end - 1:
-                    length, piece, p = found
-                    into.append((end - length, piece, p))
-                    total += sums[end - length] * p
-                    single = single or length == 1
-                    last, found = next(matches, (-1, None))
-                if not single:
-                    p = self.byte ** len(text[end - 1].encode("utf-8", "replace"))
-                    into.append((end - 1, None, p))
-                    total += sums[end - 1] * p
-                sums.append(total)
-                edges.append(into)
-                if total < 1e-100:  # what a later piece can still reach goes on in a new scale
-                    sums[-reach:] = [x * 1e100 for x in sums[-reach:]]
-                    log_scale -= 100.0
-            return sums, edges, log_scale
-
-        return forward
-
-    def log10_probability(self):
+    def matches(self) -> Callable[[str], list]:
+        """Return a function listing ``(last place, (length, piece, probability))`` in order of the last place."""
+        matches_in = self.pieces.automaton(lambda piece, p: (len(piece), piece, p)).iter if self.pieces.scores else lambda text: ()
+        single = {piece for piece in self.pieces.scores if len(piece) == 1}
+
+        def matches(text: str) -> list:
+            found = list(matches_in(text))
+            if strange := set(text) - single:
+                as_bytes = {c: self.byte ** len(c.encode("utf-8", "replace")) for c in strange}
+                found += [(at, (1, None, as_bytes[c])) for at, c in enumerate(text) if c in strange]
+                found.sort(key=itemgetter(0))
+            return found
+
+        return matches
+
+    def log10_probability(self) -> Callable[[bytes], float]:
         """Return a function giving the log10 of the summed probability of a word."""
-        forward = self.lattice()
+        matches = self.matches()
 
         def score(word: bytes) -> float:
-            sums, _, log_scale = forward(SPACE + word.decode("utf-8", "replace"))
-            return math.log10(sums[-1]) + log_scale if sums[-1] > 0 else -math.inf
+            text = SPACE + word.decode("utf-8", "replace")
+            edges = matches(text)
+            total = path_sums(text, edges)[-1]
+            return math.log10(total) if total > LEAST_SUM else log10_path_sum(text, edges)
 
         return score
 
 
+def path_sums(text: str, edges: list) -> list[float]:
+    """Forward recursion: the summed probability of all segmentations up to each place."""
+    sums = [1.0] + [0.0] * len(text)
+    for last, (length, _, p) in edges:
+        sums[last + 1] += sums[last + 1 - length] * p
+    return sums
+
+
+def log10_path_sum(text: str, edges: list) -> float:
+    """The same sum for the whole text in log space, where it is too small for a double."""
+    logs = [0.0] + [-math.inf] * len(text)
+    for last, (length, _, p) in edges:
+        one, other = logs[last + 1], logs[last + 1 - length] + math.log10(p)
+        top = max(one, other)
+        logs[last + 1] = top + math.log10(1 + 10 ** (min(one, other) - top))
+    return logs[-1]
+
+
 def count_words(docs: DataFrame, languages: int) -> DataFrame:
     """``word`` (lower-case UTF-8), its ``counts`` by language and the ``count`` of all in training.
 
@@ -120,7 +127,7 @@ def count_words(docs: DataFrame, languages: int) -> DataFrame:
 def fit_spelling(words: DataFrame, vocabulary: Vocabulary, rounds: int = FITTING_ROUNDS) -> Spelling:
     """Fit piece probabilities to ``words`` with a count, each taken once.
 
-    Words so long that their probability falls below 1e-100 take no part in fitting.
+    Words so long that their probability falls below ``LEAST_SUM`` take no part in fitting.
     It starts from the vocabulary's own order of scores. Every round sends one expected
     count per piece to the driver, which is bounded by the vocabulary.
     """
@@ -138,20 +145,18 @@ def fit_spelling(words: DataFrame, vocabulary: Vocabulary, rounds: int = FITTING
         shared = words.sparkSession.sparkContext.broadcast(spelling())
 
         def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            forward, counts = shared.value.lattice(), Counter()
+            matches, counts = shared.value.matches(), defaultdict(float)
             for batch in batches:
                 for word in batch.column("word").to_pylist():
-                    sums, edges, log_scale = forward(SPACE + word.decode("utf-8", "replace"))
-                    if log_scale or not sums[-1]:
-                        continue
-                    share = [0.0] * len(sums)  # of all path weight, what passes here, over the sum up to here
-                    share[-1] = 1 / sums[-1]
-                    for end in range(len(edges), 0, -1):
-                        after = share[end]
-                        if after:
-                            for start, piece, p in edges[end - 1]:
-                                share[start] += after * p
-                                counts[piece] += after * p * sums[start]
+                    text = SPACE + word.decode("utf-8", "replace")
+                    edges = matches(text)
+                    sums = path_sums(text, edges)
+                    if sums[-1] > LEAST_SUM:
+                        after = [0.0] * len(text) + [1 / sums[-1]]  # backward: all ways on from each place
+                        for last, (length, piece, p) in reversed(edges):
+                            onward = after[last + 1] * p
+                            after[last + 1 - length] += onward
+                            counts[piece] += onward * sums[last + 1 - length]
             names = pa.array(list(counts), pa.string())
             yield pa.RecordBatch.from_arrays([names, pa.array(list(counts.values()), pa.float64())], names=["piece", "expected"])
 
