@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.llm.components import connected_components
-from demandcast.llm.words import Memo, text_bytes
+from demandcast.llm.words import text_bytes, word_hashes
 from demandcast.operators.joins import broadcast_if_small
 from demandcast.storage import checkpointed
 
@@ -30,12 +30,10 @@ SKETCH_BITS = 512
 # Bits in which the sketches of a candidate pair may differ. A pair at 80% differs in 46 on
 # average, with a deviation of 10; 96 bits stand for a similarity of 53%.
 SKETCH_DISTANCE = 96
-# Members of a bucket that are compared with all others at a time.
+# Members of a bucket that are compared with all others, after a first round with one.
 LEADERS = 16
 
-_numbers = np.random.default_rng(7)
-FACTORS = _numbers.integers(0, 2**32, SAMPLES, dtype=np.uint32) | np.uint32(1)
-OFFSETS = _numbers.integers(0, 2**32, SAMPLES, dtype=np.uint32)
+FACTORS = np.random.default_rng(7).integers(0, 2**32, SAMPLES, dtype=np.uint32) | np.uint32(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -44,28 +42,31 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def shingles(text: bytes, hashed: Memo, size: int) -> np.ndarray:
+def shingles(text: bytes, size: int) -> np.ndarray:
     """Sorted 64-bit hashes of the different shingles of a text's lower-cased words.
 
     A text of fewer words than ``size`` is one shingle, a text without words has none.
     """
-    words = np.array([hashed[word] for word in text.lower().split()], dtype=np.uint64)
+    words = word_hashes(text)
     taken = min(size, len(words))
     if not taken:
         return words
     rows = np.full(len(words) - taken + 1, taken, dtype=np.uint64)
     for k in range(taken):
         rows = _mixed(rows + words[k : len(words) - taken + 1 + k])
-    return np.unique(rows)
+    rows.sort()
+    return rows[np.concatenate([[True], rows[1:] != rows[:-1]])]
 
 
 def signature(hashes: np.ndarray) -> tuple[np.ndarray, bytes]:
     """Band keys and odd sketch of a non-empty set of shingle hashes."""
     low = (hashes >> np.uint64(32)).astype(np.uint32)
     samples = np.full(SAMPLES, 2**32 - 1, dtype=np.uint32)
-    for at in range(0, len(low), 2048):
-        permuted = low[None, at : at + 2048] * FACTORS[:, None] + OFFSETS[:, None]
-        np.minimum(samples, permuted.min(axis=1), out=samples)
+    permuted = np.empty((SAMPLES, min(len(low), 512)), dtype=np.uint32)
+    for at in range(0, len(low), 512):
+        some = low[None, at : at + 512]
+        np.multiply(some, FACTORS[:, None], out=permuted[:, : some.shape[1]])
+        np.minimum(samples, permuted[:, : some.shape[1]].min(axis=1), out=samples)
     numbered = _mixed(samples.astype(np.uint64) + (np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32)))
     parities = np.bincount((numbered >> np.uint64(40)) % np.uint64(SKETCH_BITS), minlength=SKETCH_BITS) & 1
     keys = np.arange(BANDS, dtype=np.uint64)
@@ -78,11 +79,10 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``digest`` of the whole set, ``bands`` and ``sketch``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashed = Memo(xxhash.xxh3_64_intdigest)
         for batch in batches:
             rows = []
             for text in batch.column("text").to_pylist():
-                found = shingles(text, hashed, size)
+                found = shingles(text, size)
                 if len(found):
                     bands, sketch = signature(found)
                     rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), bands, np.frombuffer(sketch, dtype=np.int64)))
@@ -104,9 +104,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity: int) ->
     texts = docs.select(F.col("doc_id").alias("id"), text_bytes(F.col("text")).alias("text"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashed = Memo(xxhash.xxh3_64_intdigest)
         for batch in batches:
-            found = [shingles(text, hashed, size).tobytes() for text in batch.column("text").to_pylist()]
+            found = [shingles(text, size).tobytes() for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], names=["id", "set"])
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,20 +126,22 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity: int) ->
 def _links(different: DataFrame, docs: DataFrame, size: int, similarity: int) -> DataFrame:
     """Components (``id``, ``component``) over documents with ``different`` shingle sets.
 
-    In every bucket of a band, a few leaders are compared with all members. A bucket is
+    In every bucket of a band, one leader is compared with all members. A bucket is
     done once its other members lie in one component, as more links could join nothing.
-    Otherwise new leaders follow, first from outside its largest component. So a bucket
-    of any size costs a few comparisons per member and no two of its texts are missed.
+    Otherwise more leaders follow, first from outside its largest component. So a bucket
+    of any size costs a few comparisons per member and round, and no link between two
+    components is missed.
     """
     buckets = different.select("id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1").select("bucket")
     members = checkpointed(buckets.join(shared, "bucket").withColumns({"component": F.col("id"), "outside": F.lit(0)}))
+    leading = 1
     sketches = different.select("id", "sketch")
     links = None
     components = members.select("id", "component").limit(0)
     while not members.isEmpty():
         first = Window.partitionBy("bucket").orderBy(F.desc("outside"), "id")
-        leaders = members.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= LEADERS)
+        leaders = members.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= leading)
         leaders = checkpointed(leaders.select("bucket", F.col("id").alias("leader"), F.col("component").alias("led")))
         pairs = (
             members.join(leaders, "bucket")
@@ -153,6 +154,7 @@ def _links(different: DataFrame, docs: DataFrame, size: int, similarity: int) ->
         differing = F.aggregate(F.zip_with("one", "other", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, bits: n + bits)
         close = checkpointed(pairs.join(one, "a").join(other, "b").filter(differing <= SKETCH_DISTANCE).select("a", "b"))
         found = checkpointed(_confirmed(close, docs, size, similarity))
+        leading = LEADERS
         links = found if links is None else links.union(found)
         components = checkpointed(connected_components(links))
         rest = members.join(leaders, (members["bucket"] == leaders["bucket"]) & (members["id"] == leaders["leader"]), "left_anti")

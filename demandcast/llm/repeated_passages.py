@@ -118,6 +118,8 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` without the bytes of ``passages``; other texts, null ones too, stay as they are."""
     spans = passages.groupBy(F.col("doc_id").alias("_cut_id")).agg(F.array_sort(F.collect_list(F.struct("start", "size"))).alias("_cut"))
 
+    names = docs.columns
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
@@ -128,7 +130,7 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
                         kept.append(data[at : span["start"]])
                         at = span["start"] + span["size"]
                     texts[row] = b"".join([*kept, data[at:]]).decode("utf-8", "replace")
-            columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in docs.columns]
-            yield pa.RecordBatch.from_arrays(columns, names=docs.columns)
+            columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in names]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return docs.join(spans, docs["doc_id"] == spans["_cut_id"], "left").drop("_cut_id").mapInArrow(cut, docs.schema)
