@@ -267,9 +267,10 @@ def build_enriched_features_job(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The enriched feature table, materialized once for jobs that read it repeatedly."""
-    return materialize(spark, build_enriched_features_job(spark, tables_dir), "enriched-features")
+def _enriched(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """Some columns of the enriched feature table, materialized once for jobs that read
+    them repeatedly; Spark computes no feature that is left out."""
+    return materialize(spark, build_enriched_features_job(spark, tables_dir).select(*columns), "enriched-features")
 
 
 # ---------------------------------------------------------------- holidays and context
@@ -313,31 +314,36 @@ def mean_by_holiday_level_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return P.mean_by_holiday_level(*_panel_with_flags(spark, tables_dir))
 
 
+def _daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals per day straight from the selected sales: the panel adds only zeros to them."""
+    selected = _selected(spark, tables_dir)
+    return P.daily_totals(selected, holiday_flags(selected.select("date"), _t(spark, tables_dir, "holidays_events")))
+
+
 def daily_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total sales of the selected series per day, with the holiday count."""
-    return P.daily_totals(*_panel_with_flags(spark, tables_dir))
+    return _daily_totals(spark, tables_dir)
 
 
 def monthly_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total sales of the selected series per calendar month."""
-    return P.monthly_totals(_dense_panel(spark, tables_dir))
+    return P.monthly_totals(_selected(spark, tables_dir))
 
 
 def oil_sales_correlation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation of the daily oil price with total daily sales of the selected series."""
-    totals = P.daily_totals(*_panel_with_flags(spark, tables_dir))
-    return P.oil_sales_correlation(totals, _t(spark, tables_dir, "oil_prices"))
+    return P.oil_sales_correlation(_daily_totals(spark, tables_dir), _t(spark, tables_dir, "oil_prices"))
 
 
 def cluster_unit_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Selected series and their stores per store cluster."""
-    return P.cluster_unit_counts(_dense_panel(spark, tables_dir), _t(spark, tables_dir, "stores"))
+    return P.cluster_unit_counts(_selected(spark, tables_dir), _t(spark, tables_dir, "stores"))
 
 
 def describe_sales_by_group_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distribution of panel sales per family, class, state, cluster, promotion and
     holiday count, ranked by median."""
-    return P.describe_by_group(_enriched(spark, tables_dir))
+    return P.describe_by_group(_enriched(spark, tables_dir, ["unit_sales", *P.GROUP_COLUMNS]))
 
 
 # ---------------------------------------------------------------- folds and encodings
@@ -368,13 +374,13 @@ def backtest_splits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def target_encode_categories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Target-encoding lookup of family, city, state and type, fitted before the test start."""
-    rows = _enriched(spark, tables_dir).where(F.col("date") < F.lit(TEST_START))
+    rows = _enriched(spark, tables_dir, ["date", "unit_sales", *CATEGORY_COLUMNS]).where(F.col("date") < F.lit(TEST_START))
     return fit_target_encoding(rows, CATEGORY_COLUMNS, "unit_sales")
 
 
 def ordered_target_encode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row-by-row target encoding of family, city, state and type in (unit, date) order."""
-    rows = _enriched(spark, tables_dir).select("unit_id", "date", "unit_sales", *CATEGORY_COLUMNS)
+    rows = _enriched(spark, tables_dir, ["unit_id", "date", "unit_sales", *CATEGORY_COLUMNS])
     return ordered_target_encode(rows).select("unit_id", "date", *[f"{c}_enc" for c in CATEGORY_COLUMNS])
 
 

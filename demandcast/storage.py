@@ -44,6 +44,28 @@ def dataset_tag(path: str) -> str:
     return f"{name}-{digest}"
 
 
+def settings_tag(settings: object) -> str:
+    """Short stable tag for the settings of a job, such as a model's parameters."""
+    return hashlib.sha1(repr(settings).encode("utf-8")).hexdigest()[:10]
+
+
+def content_tag(spark: SparkSession, *tables: str) -> str:
+    """Short tag of what table folders or files hold: it changes when any file does.
+
+    It reads the names, sizes and times of the files, not their rows.
+    """
+    digest = hashlib.sha1()
+    for table in tables:
+        fs, hpath = _hadoop_path(spark, table)
+        files = fs.listFiles(hpath, True)
+        found = []
+        while files.hasNext():
+            status = files.next()
+            found.append((status.getPath().getName(), status.getLen(), status.getModificationTime()))
+        digest.update(repr((posixpath.basename(table), sorted(found))).encode("utf-8"))
+    return digest.hexdigest()[:10]
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
