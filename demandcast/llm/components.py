@@ -15,7 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours, then its smaller ones, to the smallest id among them, until only stars
     remain. Chains shrink by a factor per round, and nothing is collected.
     """
-    stars = checkpointed(_ordered(links))
+    stars, seen = checkpointed(_ordered(links)), None
     while True:
         around = stars.union(stars.select("b", "a")).toDF("id", "near")
         lowest = around.groupBy("id").agg(F.min("near").alias("low"))
@@ -25,7 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         smaller = upward.join(lowest, "a")
         joined = smaller.select(F.col("b").alias("a"), F.col("low").alias("b")).union(smaller.select("a", F.col("low").alias("b")))
         new = checkpointed(_ordered(joined))
-        if new.exceptAll(stars).isEmpty() and new.count() == stars.count():
+        before, seen = seen, new.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum("b")).first()
+        if seen == before:
             return new.select(F.col("a").alias("id"), F.col("b").alias("component")).union(new.select("b", "b").distinct())
         stars = new
 

@@ -1,6 +1,6 @@
 """Group documents whose word shingles overlap almost entirely.
 
-Every different shingle set is reduced to 128 MinHash samples. Bands of four samples name
+Every different shingle set is reduced to 512 MinHash samples. Bands of four samples name
 candidates; an odd sketch, the samples folded into a bitmap of parities, tells by the
 population count of an XOR how similar two candidates are; the pairs it lets through are
 confirmed on their full sets.
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.llm.components import connected_components
@@ -25,13 +25,13 @@ SHINGLE_WORDS = 5
 # Least share of shingles in common, in hundredths.
 SIMILARITY = 80
 BANDS, BAND_SAMPLES = 32, 4  # a pair at 80% misses all bands once in 20 million cases
-SAMPLES = BANDS * BAND_SAMPLES
-SKETCH_BITS = 512
-# Bits in which the sketches of a candidate pair may differ. A pair at 80% differs in 46 on
-# average, with a deviation of 10; 96 bits stand for a similarity of 53%.
-SKETCH_DISTANCE = 96
-# Members of a bucket that are compared with all others, after a first round with one.
-LEADERS = 16
+SAMPLES = 512
+SKETCH_BITS = 2048
+# Bits in which the sketches of a candidate pair may differ. A pair at 80% differs in 186 on
+# average, with a deviation of 16; 266 bits stand for a similarity of 70%.
+SKETCH_DISTANCE = 266
+# Members of a bucket that a task compares at a time, and groups that small buckets share.
+BLOCK_MEMBERS, SMALL_CELLS = 2048, 512
 
 FACTORS = np.random.default_rng(7).integers(0, 2**32, SAMPLES, dtype=np.uint32) | np.uint32(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -62,15 +62,15 @@ def signature(hashes: np.ndarray) -> tuple[np.ndarray, bytes]:
     """Band keys and odd sketch of a non-empty set of shingle hashes."""
     low = (hashes >> np.uint64(32)).astype(np.uint32)
     samples = np.full(SAMPLES, 2**32 - 1, dtype=np.uint32)
-    permuted = np.empty((SAMPLES, min(len(low), 512)), dtype=np.uint32)
-    for at in range(0, len(low), 512):
-        some = low[None, at : at + 512]
+    permuted = np.empty((SAMPLES, min(len(low), 128)), dtype=np.uint32)
+    for at in range(0, len(low), 128):
+        some = low[None, at : at + 128]
         np.multiply(some, FACTORS[:, None], out=permuted[:, : some.shape[1]])
         np.minimum(samples, permuted[:, : some.shape[1]].min(axis=1), out=samples)
     numbered = _mixed(samples.astype(np.uint64) + (np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32)))
     parities = np.bincount((numbered >> np.uint64(40)) % np.uint64(SKETCH_BITS), minlength=SKETCH_BITS) & 1
     keys = np.arange(BANDS, dtype=np.uint64)
-    for column in samples.reshape(BANDS, BAND_SAMPLES).astype(np.uint64).T:
+    for column in samples[: BANDS * BAND_SAMPLES].reshape(BANDS, BAND_SAMPLES).astype(np.uint64).T:
         keys = _mixed(keys + column)
     return keys.view(np.int64), np.packbits(parities.astype(np.uint8)).tobytes()
 
@@ -123,47 +123,71 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity: int) ->
     return pairs.join(one, "a").join(other, "b").mapInArrow(similar, "a long, b long")
 
 
+def _close_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of bucket members in different components with close sketches.
+
+    ``members`` has ``bucket``, ``id``, ``component`` and ``sketch``. Large buckets are cut
+    into blocks, and two blocks at a time are compared in memory, so a task holds a bounded
+    number of sketches and passes on only the pairs that are close.
+    """
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"))
+    rows = members.join(sizes, "bucket")
+    cell = F.when(F.col("blocks") > 1, F.col("bucket")).otherwise(F.pmod("bucket", F.lit(SMALL_CELLS))).alias("cell")
+    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    facing = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    columns = ["bucket", "id", "component", "sketch"]
+    cells = ["cell", "one", "other"]
+    left = rows.select(*columns, cell, own.alias("one"), facing.alias("other")).filter("one <= other").toDF(*columns, *cells)
+    right = rows.select(*columns, cell, facing.alias("one"), own.alias("other")).filter("one <= other").toDF(*columns, *cells)
+
+    def compare(one: pa.Table, other: pa.Table) -> pa.Table:
+        pairs = [np.zeros((0, 2), dtype=np.int64)]
+        sides = []
+        for table in (one, other):
+            table = table.sort_by("bucket").combine_chunks()
+            sketches = table["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(table.num_rows, -1)
+            sides.append([table[c].to_numpy() for c in ("bucket", "id", "component")] + [sketches])
+        (x_buckets, x_ids, x_parts, x), (y_buckets, y_ids, y_parts, y) = sides
+        for bucket in np.intersect1d(x_buckets, y_buckets):
+            low, high = (int(np.searchsorted(y_buckets, bucket, side)) for side in ("left", "right"))
+            for at in range(*(int(np.searchsorted(x_buckets, bucket, side)) for side in ("left", "right"))):
+                differing = np.bitwise_count(y[low:high] ^ x[at]).sum(axis=1, dtype=np.int64)
+                near = low + np.flatnonzero((differing <= SKETCH_DISTANCE) & (y_parts[low:high] != x_parts[at]))
+                if len(near):
+                    found = np.stack([np.full(len(near), x_ids[at]), y_ids[near]], axis=1)
+                    pairs.append(np.sort(found, axis=1))
+        found = np.unique(np.concatenate(pairs), axis=0)
+        return pa.Table.from_arrays([pa.array(found[:, 1]), pa.array(found[:, 0])], names=["a", "b"])
+
+    return left.groupBy(*cells).cogroup(right.groupBy(*cells)).applyInArrow(compare, "a long, b long").distinct()
+
+
 def _links(different: DataFrame, docs: DataFrame, size: int, similarity: int) -> DataFrame:
     """Components (``id``, ``component``) over documents with ``different`` shingle sets.
 
-    In every bucket of a band, one leader is compared with all members. A bucket is
-    done once its other members lie in one component, as more links could join nothing.
-    Otherwise more leaders follow, first from outside its largest component. So a bucket
-    of any size costs a few comparisons per member and round, and no link between two
-    components is missed.
+    First the smallest id of every bucket is compared with its other members, which joins
+    most groups of copies. Buckets that still hold several components are then compared
+    in full, but for pairs within a component, as more links could join nothing there.
     """
     buckets = different.select("id", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1").select("bucket")
-    members = checkpointed(buckets.join(shared, "bucket").withColumns({"component": F.col("id"), "outside": F.lit(0)}))
-    leading = 1
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members"), F.min("id").alias("leader")).filter("members > 1")
+    members = checkpointed(buckets.join(shared, "bucket").select("bucket", "id", "leader", "members"))
     sketches = different.select("id", "sketch")
-    links = None
-    components = members.select("id", "component").limit(0)
-    while not members.isEmpty():
-        first = Window.partitionBy("bucket").orderBy(F.desc("outside"), "id")
-        leaders = members.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= leading)
-        leaders = checkpointed(leaders.select("bucket", F.col("id").alias("leader"), F.col("component").alias("led")))
-        pairs = (
-            members.join(leaders, "bucket")
-            .filter("component <> led")
-            .select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b"))
-            .distinct()
-        )
-        one = sketches.select(F.col("id").alias("a"), F.col("sketch").alias("one"))
-        other = sketches.select(F.col("id").alias("b"), F.col("sketch").alias("other"))
-        differing = F.aggregate(F.zip_with("one", "other", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, bits: n + bits)
-        close = checkpointed(pairs.join(one, "a").join(other, "b").filter(differing <= SKETCH_DISTANCE).select("a", "b"))
-        found = checkpointed(_confirmed(close, docs, size, similarity))
-        leading = LEADERS
-        links = found if links is None else links.union(found)
-        components = checkpointed(connected_components(links))
-        rest = members.join(leaders, (members["bucket"] == leaders["bucket"]) & (members["id"] == leaders["leader"]), "left_anti")
-        rest = rest.select("bucket", "id").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        sizes = rest.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-        largest = sizes.groupBy("bucket").agg(F.max_by("component", "n").alias("largest"), F.count("*").alias("parts")).filter("parts > 1")
-        outside = (F.col("component") != F.col("largest")).cast("int")
-        members = checkpointed(rest.join(largest, "bucket").select("bucket", "id", "component", outside.alias("outside")))
-    return components
+    one = sketches.select(F.col("id").alias("a"), F.col("sketch").alias("one"))
+    other = sketches.select(F.col("id").alias("b"), F.col("sketch").alias("other"))
+    differing = F.aggregate(F.zip_with("one", "other", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, bits: n + bits)
+    stars = members.filter("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
+    close = checkpointed(stars.join(one, "a").join(other, "b").filter(differing <= SKETCH_DISTANCE).select("a", "b"))
+    links = checkpointed(_confirmed(close, docs, size, similarity))
+    components = checkpointed(connected_components(links))
+
+    rest = members.filter("members > 2").select("bucket", "id").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    open_buckets = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("bucket")
+    close = checkpointed(_close_pairs(checkpointed(rest.join(open_buckets, "bucket").join(sketches, "id"))).join(close, ["a", "b"], "left_anti"))
+    if close.isEmpty():
+        return components
+    more = checkpointed(_confirmed(close, docs, size, similarity))
+    return components if more.isEmpty() else connected_components(links.union(more))
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
