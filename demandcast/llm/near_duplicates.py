@@ -123,9 +123,11 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity: int) ->
     return pairs.join(one, "a").join(other, "b").mapInArrow(similar, "a long, b long")
 
 
-def _close_pairs(members: DataFrame) -> DataFrame:
+def _close_pairs(members: DataFrame, closest: bool) -> DataFrame:
     """Pairs (``a``, ``b``) of bucket members in different components with close sketches.
 
+    With ``closest``, each member of a block is paired only with the closest of another.
+
     ``members`` has ``bucket``, ``id``, ``component`` and ``sketch``. Large buckets are cut
     into blocks, and two blocks at a time are compared in memory, so a task holds a bounded
     number of sketches and passes on only the pairs that are close.
@@ -153,6 +155,8 @@ def _close_pairs(members: DataFrame) -> DataFrame:
             for at in range(*(int(np.searchsorted(x_buckets, bucket, side)) for side in ("left", "right"))):
                 differing = np.bitwise_count(y[low:high] ^ x[at]).sum(axis=1, dtype=np.int64)
                 near = low + np.flatnonzero((differing <= SKETCH_DISTANCE) & (y_parts[low:high] != x_parts[at]))
+                if closest and len(near):
+                    near = near[[np.argmin(differing[near - low])]]
                 if len(near):
                     found = np.stack([np.full(len(near), x_ids[at]), y_ids[near]], axis=1)
                     pairs.append(np.sort(found, axis=1))
@@ -166,8 +170,9 @@ def _links(different: DataFrame, docs: DataFrame, size: int, similarity: int) ->
     """Components (``id``, ``component``) over documents with ``different`` shingle sets.
 
     First the smallest id of every bucket is compared with its other members, which joins
-    most groups of copies. Buckets that still hold several components are then compared
-    in full, but for pairs within a component, as more links could join nothing there.
+    most groups of copies. In buckets that still hold several components, each member is
+    then compared with the closest one outside its own. What is left is compared in full,
+    but for pairs within a component, as more links could join nothing there.
     """
     buckets = different.select("id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("members"), F.min("id").alias("leader")).filter("members > 1")
@@ -181,13 +186,18 @@ def _links(different: DataFrame, docs: DataFrame, size: int, similarity: int) ->
     links = checkpointed(_confirmed(close, docs, size, similarity))
     components = checkpointed(connected_components(links))
 
-    rest = members.filter("members > 2").select("bucket", "id").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    open_buckets = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("bucket")
-    close = checkpointed(_close_pairs(checkpointed(rest.join(open_buckets, "bucket").join(sketches, "id"))).join(close, ["a", "b"], "left_anti"))
-    if close.isEmpty():
-        return components
-    more = checkpointed(_confirmed(close, docs, size, similarity))
-    return components if more.isEmpty() else connected_components(links.union(more))
+    tried = close
+    for closest in (True, False):
+        rest = members.filter("members > 2").select("bucket", "id").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        parts = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        unresolved = checkpointed(rest.join(parts.filter("low < high").select("bucket"), "bucket").join(sketches, "id"))
+        close = checkpointed(_close_pairs(unresolved, closest).join(tried, ["a", "b"], "left_anti"))
+        more = checkpointed(_confirmed(close, docs, size, similarity))
+        if not more.isEmpty():
+            links = links.union(more)
+            components = checkpointed(connected_components(links))
+        tried = tried.union(close)
+    return components
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
