@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.llm.components import connected_components
@@ -30,8 +30,10 @@ SKETCH_BITS = 2048
 # Bits in which the sketches of a candidate pair may differ. A pair at 80% differs in 186 on
 # average, with a deviation of 16; 266 bits stand for a similarity of 70%.
 SKETCH_DISTANCE = 266
-# Members of a bucket that a task compares at a time, and groups that small buckets share.
+# Members of a bucket that a task compares at a time, and least number of blocks that small buckets share.
 BLOCK_MEMBERS, SMALL_CELLS = 2048, 512
+# Columns that name two blocks of a bucket, or a block that small buckets share.
+BLOCK = ["cell", "one", "other"]
 
 FACTORS = np.random.default_rng(7).integers(0, 2**32, SAMPLES, dtype=np.uint32) | np.uint32(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -98,9 +100,8 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(sign, "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose full shingle sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+def _shingle_sets(ids: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """``id`` and the full shingle ``set`` of the documents in ``ids``."""
     texts = docs.select(F.col("doc_id").alias("id"), text_bytes(F.col("text")).alias("text"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,71 +109,117 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity: int) ->
             found = [shingles(text, size).tobytes() for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], names=["id", "set"])
 
+    return checkpointed(texts.join(broadcast_if_small(ids), "id").mapInArrow(sets, "id long, set binary").dropDuplicates(["id"]))
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose full shingle sets are similar enough."""
+
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for one, other in zip(batch.column("one"), batch.column("other"), strict=True):
                 x, y = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (one, other))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= similarity * (len(x) + len(y) - both))
+                keep.append(bool(_similar(x, [y], similarity)[0]))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    full = checkpointed(texts.join(broadcast_if_small(ids), "id").mapInArrow(sets, "id long, set binary").dropDuplicates(["id"]))
+    full = _shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), docs, size)
     one = full.select(F.col("id").alias("a"), F.col("set").alias("one"))
     other = full.select(F.col("id").alias("b"), F.col("set").alias("other"))
     return pairs.join(one, "a").join(other, "b").mapInArrow(similar, "a long, b long")
 
 
-def _close_pairs(members: DataFrame, closest: bool) -> DataFrame:
-    """Pairs (``a``, ``b``) of bucket members in different components with close sketches.
+def _similar(one: np.ndarray, others: list[np.ndarray], similarity: int) -> np.ndarray:
+    """Which of the non-empty sorted sets ``others`` share enough with the set ``one``."""
+    sizes = np.array([len(other) for other in others])
+    joined = np.concatenate(others)
+    found = one[np.minimum(np.searchsorted(one, joined), len(one) - 1)] == joined
+    both = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return 100 * both >= similarity * (len(one) + sizes - both)
 
-    With ``closest``, each member of a block is paired only with the closest of another.
 
-    ``members`` has ``bucket``, ``id``, ``component`` and ``sketch``. Large buckets are cut
-    into blocks, and two blocks at a time are compared in memory, so a task holds a bounded
-    number of sketches and passes on only the pairs that are close.
+def _close_in_blocks(members: DataFrame) -> DataFrame:
+    """Pairs of bucket members in different components with close sketches, a row per block.
+
+    ``members`` has ``bucket``, ``id``, ``bands``, ``sketch``, ``component`` and ``guest``,
+    false in the largest component of the bucket. Guests are compared with all members.
+    Large buckets are cut into blocks, and two blocks at a time are compared in memory, so
+    a task holds a bounded number of sketches. Small buckets share blocks. A pair is found
+    in the first of its common buckets only. Returns the block (``cell``, ``one``,
+    ``other``), its pairs as the arrays ``a`` and ``b``, and their different ``ids``.
     """
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"))
-    rows = members.join(sizes, "bucket")
-    cell = F.when(F.col("blocks") > 1, F.col("bucket")).otherwise(F.pmod("bucket", F.lit(SMALL_CELLS))).alias("cell")
-    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
-    facing = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    columns = ["bucket", "id", "component", "sketch"]
-    cells = ["cell", "one", "other"]
-    left = rows.select(*columns, cell, own.alias("one"), facing.alias("other")).filter("one <= other").toDF(*columns, *cells)
-    right = rows.select(*columns, cell, facing.alias("one"), own.alias("other")).filter("one <= other").toDF(*columns, *cells)
-
-    def compare(one: pa.Table, other: pa.Table) -> pa.Table:
-        pairs = [np.zeros((0, 2), dtype=np.int64)]
-        sides = []
+    small_cells = max(SMALL_CELLS, members.count() // BLOCK_MEMBERS)
+    sizes = members.groupBy("bucket").agg(
+        F.ceil(F.count_if("guest") / BLOCK_MEMBERS).cast("int").alias("guest_blocks"),
+        F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"),
+    )
+    cell = F.when(F.col("blocks") > 1, F.col("bucket")).otherwise(F.pmod("bucket", F.lit(small_cells))).alias("cell")
+    rows = members.join(sizes, "bucket").select("*", cell)
+
+    def own(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("id"), blocks).cast("int")
+
+    def facing(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+    columns = ["bucket", "id", "component", "guest", "bands", "sketch", "cell"]
+    names = [*columns, "one", "other"]
+    guests = rows.filter("guest").select(*columns, own("guest_blocks"), facing("blocks")).toDF(*names)
+    everyone = rows.select(*columns, facing("guest_blocks"), own("blocks")).toDF(*names)
+
+    def compare(key: tuple, one: pa.Table, other: pa.Table) -> pa.Table:
+        pairs, sides = [np.zeros((0, 2), dtype=np.int64)], []
         for table in (one, other):
             table = table.sort_by("bucket").combine_chunks()
-            sketches = table["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(table.num_rows, -1)
-            sides.append([table[c].to_numpy() for c in ("bucket", "id", "component")] + [sketches])
-        (x_buckets, x_ids, x_parts, x), (y_buckets, y_ids, y_parts, y) = sides
-        for bucket in np.intersect1d(x_buckets, y_buckets):
-            low, high = (int(np.searchsorted(y_buckets, bucket, side)) for side in ("left", "right"))
-            for at in range(*(int(np.searchsorted(x_buckets, bucket, side)) for side in ("left", "right"))):
-                differing = np.bitwise_count(y[low:high] ^ x[at]).sum(axis=1, dtype=np.int64)
-                near = low + np.flatnonzero((differing <= SKETCH_DISTANCE) & (y_parts[low:high] != x_parts[at]))
-                if closest and len(near):
-                    near = near[[np.argmin(differing[near - low])]]
-                if len(near):
-                    found = np.stack([np.full(len(near), x_ids[at]), y_ids[near]], axis=1)
-                    pairs.append(np.sort(found, axis=1))
-        found = np.unique(np.concatenate(pairs), axis=0)
-        return pa.Table.from_arrays([pa.array(found[:, 1]), pa.array(found[:, 0])], names=["a", "b"])
-
-    return left.groupBy(*cells).cogroup(right.groupBy(*cells)).applyInArrow(compare, "a long, b long").distinct()
+            arrays = [table[c].combine_chunks().flatten().to_numpy().reshape(-1, n) for c, n in (("bands", BANDS), ("sketch", SKETCH_BITS // 64))]
+            sides.append([table[c].to_numpy() for c in ("bucket", "id", "component", "guest")] + arrays)
+        (x_buckets, x_ids, x_parts, _, x_bands, x), (y_buckets, y_ids, y_parts, y_guests, y_bands, y) = sides
+        lows, highs = (np.searchsorted(y_buckets, x_buckets, side) for side in ("left", "right"))
+        for at, (low, high) in enumerate(zip(lows.tolist(), highs.tolist(), strict=True)):
+            new = (y_parts[low:high] != x_parts[at]) & ~(y_guests[low:high] & (y_ids[low:high] < x_ids[at]))
+            near = low + np.flatnonzero(new)
+            near = near[np.bitwise_count((y[near] ^ x[at]).view(np.uint64)).sum(axis=1, dtype=np.int64) <= SKETCH_DISTANCE]
+            first = (y_bands[near] == x_bands[at]).argmax(axis=1)
+            near = near[x_bands[at][first] == x_buckets[at]]
+            pairs.append(np.stack([np.full(len(near), x_ids[at]), y_ids[near]], axis=1))
+        found = np.concatenate(pairs)
+        lists = [pa.array([x], pa.list_(pa.int64())) for x in (found[:, 0], found[:, 1], np.unique(found))]
+        block = [pa.array([k.as_py()], kind) for k, kind in zip(key, (pa.int64(), pa.int32(), pa.int32()), strict=True)]
+        return pa.Table.from_arrays(block + lists, names=[*BLOCK, "a", "b", "ids"]).slice(0, min(1, len(found)))
+
+    compared = guests.groupBy(*BLOCK).cogroup(everyone.groupBy(*BLOCK))
+    return compared.applyInArrow(compare, "cell long, one int, other int, a array<long>, b array<long>, ids array<long>")
+
+
+def _confirmed_in_blocks(found: DataFrame, docs: DataFrame, size: int, similarity: int) -> DataFrame:
+    """The pairs of ``_close_in_blocks`` that are similar enough; a set goes once to each block."""
+    needed = found.select(*BLOCK, F.explode("ids").alias("id"))
+    sets = needed.join(_shingle_sets(needed.select("id").distinct(), docs, size), "id").select(*BLOCK, "id", "set").toDF(*BLOCK, "id", "set")
+
+    def confirm(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+        links = [np.zeros((0, 2), dtype=np.int64)]
+        held = {i: np.frombuffer(s.as_buffer(), dtype=np.uint64) for i, s in zip(sets["id"].to_pylist(), sets["set"], strict=True)}
+        for a, b in zip(pairs["a"], pairs["b"], strict=True):
+            a, b = a.values.to_numpy(), b.values.to_numpy()
+            starts = np.flatnonzero(np.concatenate([[True], a[1:] != a[:-1]])).tolist()
+            for start, end in zip(starts, [*starts[1:], len(a)], strict=True):
+                for at in range(start, end, 64):
+                    others = b[at : min(end, at + 64)]
+                    others = others[_similar(held[int(a[at])], [held[i] for i in others.tolist()], similarity)]
+                    links.append(np.stack([np.full(len(others), a[at]), others], axis=1))
+        joined = np.concatenate(links)
+        return pa.Table.from_arrays([pa.array(joined.max(axis=1)), pa.array(joined.min(axis=1))], names=["a", "b"])
+
+    return found.groupBy(*BLOCK).cogroup(sets.groupBy(*BLOCK)).applyInArrow(confirm, "a long, b long")
 
 
 def _links(different: DataFrame, docs: DataFrame, size: int, similarity: int) -> DataFrame:
     """Components (``id``, ``component``) over documents with ``different`` shingle sets.
 
     First the smallest id of every bucket is compared with its other members, which joins
-    most groups of copies. In buckets that still hold several components, each member is
-    then compared with the closest one outside its own. What is left is compared in full,
-    but for pairs within a component, as more links could join nothing there.
+    most groups of copies. In buckets that still hold several components, the members
+    outside the largest one are then compared with all others, but for pairs within a
+    component, as more links could join nothing there.
     """
     buckets = different.select("id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("members"), F.min("id").alias("leader")).filter("members > 1")
@@ -186,18 +233,14 @@ def _links(different: DataFrame, docs: DataFrame, size: int, similarity: int) ->
     links = checkpointed(_confirmed(close, docs, size, similarity))
     components = checkpointed(connected_components(links))
 
-    tried = close
-    for closest in (True, False):
-        rest = members.filter("members > 2").select("bucket", "id").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        parts = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        unresolved = checkpointed(rest.join(parts.filter("low < high").select("bucket"), "bucket").join(sketches, "id"))
-        close = checkpointed(_close_pairs(unresolved, closest).join(tried, ["a", "b"], "left_anti"))
-        more = checkpointed(_confirmed(close, docs, size, similarity))
-        if not more.isEmpty():
-            links = links.union(more)
-            components = checkpointed(connected_components(links))
-        tried = tried.union(close)
-    return components
+    rest = members.filter("members > 2").select("bucket", "id").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    parts = rest.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
+    parts = parts.agg(F.max(F.struct("n", "component")).alias("largest"), F.count("*").alias("parts")).filter("parts > 1")
+    guest = (F.col("component") != F.col("largest.component")).alias("guest")
+    unresolved = checkpointed(rest.join(parts, "bucket").select("bucket", "id", "component", guest))
+    found = checkpointed(_close_in_blocks(unresolved.join(different, "id")))
+    more = checkpointed(_confirmed_in_blocks(found, docs, size, similarity))
+    return components if more.isEmpty() else checkpointed(connected_components(links.union(more)))
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
