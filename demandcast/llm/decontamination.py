@@ -1,10 +1,9 @@
 """Find benchmark items that stand in documents, changed words included.
 
-Texts are compared as words. A random walk over a window of words (the CGK embedding)
-repeats or advances at each step by a random bit of the word it stands on; windows a few
-edits apart give walks that differ in few places. Sampled places of several walks are
-hashed, so that close windows meet in at least one hash. Each meeting is then checked by
-the exact edit distance between the item and the text around it.
+Texts are compared as words. An item that may have ``e`` edits is cut into ``e + 1`` runs
+of words. Each edit can spoil one run at most, so one of them stands unchanged in every
+document that holds the item. Wherever a run is met, the exact edit distance between the
+item and the text around it decides.
 """
 
 from __future__ import annotations
@@ -24,47 +23,22 @@ from demandcast.storage import checkpointed
 
 # Word edits allowed, as a share of the item's words.
 TOLERANCE = 0.2
-WALKS, SAMPLED = 8, 6
-# Share of a window's words that must occur in some item; more edits than that are too many.
-KNOWN_SHARE = 0.75
 # Items that one pass over the documents looks for.
 ITEMS_AT_ONCE = 20_000
 WORD = re.compile(r"\w+")
+# Words of a run that are compared at most; the edit distance decides on the rest.
+LONGEST_RUN = 8
+# Bits of a run's hash that are looked up before the whole hash is.
+MARKED_BITS = 22
 
 
-def window_words(n: int) -> tuple[int, int]:
-    """Words per window, and from one window to the next, for an item of ``n`` words.
-
-    Any passage as long as the item then holds at least one whole window of the document.
-    """
-    size = 64
-    while size >= 4:
-        if size + size // 4 - 1 <= n:
-            return size, size // 4
-        size //= 2
-    return n, 1
-
-
-class WindowHashes:
-    """Walk hashes of windows of ``size`` words over codes below ``codes``."""
-
-    def __init__(self, size: int, codes: int):
-        numbers = np.random.default_rng(size)
-        self.size = size
-        self.sampled = [np.sort(numbers.choice(2 * size, min(SAMPLED, size), replace=False)) for _ in range(WALKS)]
-        self.bits = [numbers.integers(0, 2, (int(places[-1]) + 1, codes), dtype=np.int64) for places in self.sampled]
-
-    def __call__(self, words: np.ndarray, starts: np.ndarray, walk: int) -> np.ndarray:
-        """One hash per window; ``words`` goes on for a window's length after the last start."""
-        at, end, places = starts.copy(), starts + self.size, set(self.sampled[walk].tolist())
-        value = np.zeros(len(starts), dtype=np.uint64)
-        for step, bit in enumerate(self.bits[walk]):
-            word = np.where(at < end, words[np.minimum(at, end - 1)], 0)
-            if step in places:
-                value = (value ^ word.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-                value ^= value >> np.uint64(32)
-            at += bit[word]
-        return value
+def run_hashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """One hash for each run of ``size`` words that begins at ``starts``."""
+    value = np.zeros(len(starts), dtype=np.uint64)
+    for k in range(size):
+        value = (value ^ words[starts + k].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        value ^= value >> np.uint64(32)
+    return value
 
 
 def passage_distance(item: np.ndarray, text: np.ndarray) -> int:
@@ -79,46 +53,42 @@ def passage_distance(item: np.ndarray, text: np.ndarray) -> int:
 
 
 class Benchmark:
-    """Items ready to be found: their words as codes from 1, and the hashes of their windows."""
+    """Items ready to be found: their words as codes from 1, and the hashes of their runs."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], tolerance: float):
         texts = [(item_id, WORD.findall(text.lower())) for item_id, text in items]
         texts = [(item_id, words) for item_id, words in texts if words]
         self.codes = {word: code for code, word in enumerate(dict.fromkeys(w for _, words in texts for w in words), 1)}
         self.ids = [item_id for item_id, _ in texts]
         self.items = [np.array([self.codes[w] for w in words]) for _, words in texts]
+        self.spare = [min(int(tolerance * len(words)), len(words) - 1) for words in self.items]
         by_size = defaultdict(list)
-        for number, words in enumerate(self.items):
-            by_size[window_words(len(words))].append(number)
+        for number, (words, spare) in enumerate(zip(self.items, self.spare, strict=True)):
+            size = min(LONGEST_RUN, len(words) // (spare + 1))
+            by_size[size] += [(number, k * len(words) // (spare + 1)) for k in range(spare + 1)]
         self.tables = []
-        for (size, step), numbers in by_size.items():
-            hashes = WindowHashes(size, len(self.codes) + 1)
-            joined = np.concatenate([self.items[i] for i in numbers] + [np.zeros(size, dtype=np.int64)])
-            offsets = [np.arange(len(self.items[i]) - size + 1) for i in numbers]
-            begins = np.cumsum([0] + [len(self.items[i]) for i in numbers[:-1]])
-            starts = np.concatenate([b + o for b, o in zip(begins, offsets, strict=True)])
-            of = np.repeat(numbers, [len(o) for o in offsets])
-            places = np.concatenate(offsets)
-            for walk in range(WALKS):
-                value = hashes(joined, starts, walk)
-                order = np.argsort(value, kind="stable")
-                self.tables.append((hashes, step, walk, value[order], of[order], places[order]))
+        for size, runs in sorted(by_size.items()):
+            of, places = np.array(runs).T
+            value = run_hashes(np.concatenate([self.items[i][k : k + size] for i, k in runs]), np.arange(len(runs)) * size, size)
+            order, marked = np.argsort(value, kind="stable"), np.zeros(1 << MARKED_BITS, dtype=bool)
+            marked[value & np.uint64(len(marked) - 1)] = True
+            self.tables.append((size, marked, value[order], of[order], places[order]))
 
     def candidates(self, words: np.ndarray) -> np.ndarray:
-        """Different pairs of an item's number and the place in ``words`` where it would begin."""
-        known, found, starts = np.concatenate([[0], np.cumsum(words > 0)]), [np.zeros((0, 2), dtype=np.int64)], {}
-        for hashes, step, walk, values, of, places in self.tables:
-            size = hashes.size
-            if size not in starts:
-                all_starts = np.arange(0, max(0, len(words) - size + 1), step)
-                starts[size] = all_starts[known[all_starts + size] - known[all_starts] >= KNOWN_SHARE * size]
-            value = hashes(words, starts[size], walk)
+        """Rows of an item's number, the place in ``words`` where it would begin, and the place where a run of it stands."""
+        known, found = np.concatenate([[0], np.cumsum(words > 0)]), [np.zeros((0, 3), dtype=np.int64)]
+        for size, marked, values, of, places in self.tables:
+            starts = np.flatnonzero(known[size:] - known[:-size] == size)
+            value = run_hashes(words, starts, size)
+            maybe = marked[value & np.uint64(len(marked) - 1)]
+            starts, value = starts[maybe], value[maybe]
             low, high = np.searchsorted(values, value, "left"), np.searchsorted(values, value, "right")
             times = high - low
             if times.any():
                 match = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-                found.append(np.stack([of[match], np.repeat(starts[size], times) - places[match]], axis=1))
-        return np.unique(np.concatenate(found), axis=0)
+                met = np.repeat(starts, times)
+                found.append(np.stack([of[match], met - places[match], met], axis=1))
+        return np.concatenate(found)
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -135,14 +105,14 @@ def find_items(docs: DataFrame, benchmark: DataFrame, tolerance: float = TOLERAN
     kinds = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {benchmark.schema['item_id'].dataType.simpleString()}, edits int"
     found = spark.createDataFrame([], kinds)
     while some := list(islice(items, ITEMS_AT_ONCE)):
-        found = found.union(texts.mapInArrow(_finder(spark.sparkContext.broadcast(Benchmark(some)), tolerance), kinds))
+        found = found.union(texts.mapInArrow(_finder(spark.sparkContext.broadcast(Benchmark(some, tolerance))), kinds))
     return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 
-def _finder(shared, tolerance: float):
+def _finder(shared):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         benchmark = shared.value
-        code, gap = benchmark.codes.get, [0] * 64
+        code = benchmark.codes.get
         for whole in batches:
             for first in range(0, whole.num_rows, 256):
                 batch = whole.slice(first, 256)
@@ -150,18 +120,17 @@ def _finder(shared, tolerance: float):
                 for text in batch.column("text").to_pylist():
                     joined += [code(word, 0) for word in WORD.findall(text.lower())]
                     ends.append(len(joined))
-                    joined += gap
-                words, ends = np.array(joined), np.array(ends)
+                    joined.append(0)  # no run reaches into the next text
+                words, ends = np.array(joined, dtype=np.int64), np.array(ends)
                 rows = []
-                for number, start in benchmark.candidates(words):
-                    item = benchmark.items[number]
-                    spare = int(tolerance * len(item))
-                    doc = int(np.searchsorted(ends, start + len(item) // 2))
-                    if doc < len(ends):
-                        begin = ends[doc - 1] + len(gap) if doc else 0
-                        around = words[max(begin, start - spare) : min(ends[doc], start + len(item) + spare)]
-                        if np.isin(item, around).sum() >= len(item) - spare and (edits := passage_distance(item, around)) <= spare:
-                            rows.append((doc, benchmark.ids[number], edits))
+                met = benchmark.candidates(words)
+                met[:, 2] = np.searchsorted(ends, met[:, 2], "right")
+                for number, start, doc in np.unique(met, axis=0).tolist():
+                    item, spare = benchmark.items[number], benchmark.spare[number]
+                    begin = ends[doc - 1] + 1 if doc else 0
+                    around = words[max(begin, start - spare) : min(ends[doc], start + len(item) + spare)]
+                    if np.isin(item, around).sum() >= len(item) - spare and (edits := passage_distance(item, around)) <= spare:
+                        rows.append((doc, benchmark.ids[number], edits))
                 if rows:
                     doc, item_ids, edits = zip(*rows, strict=True)
                     arrays = [batch.column("doc_id").take(pa.array(doc)), pa.array(item_ids), pa.array(edits, pa.int32())]

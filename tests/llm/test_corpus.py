@@ -240,6 +240,24 @@ def test_changed_benchmark_items_are_found(spark, empty):
     assert decontamination.find_items(docs, benchmark.limit(0)).count() == decontamination.find_items(empty, benchmark).count() == 0
 
 
+@pytest.mark.parametrize("share", [0.1, 0.2])
+@pytest.mark.parametrize("change", ["changed", "dropped", "added"])
+def test_every_item_within_the_tolerance_is_found(spark, share, change):
+    """The items and their spoilt copies are made up; the edits are spread evenly, which leaves the shortest runs."""
+    items = [(k, " ".join(f"w{(k * 31 + i * 7) % 400}" for i in range(3 + k))) for k in range(1, 90)]
+    rows = []
+    for k, text in items:
+        words = text.split()
+        edits = int(share * len(words))
+        for e in reversed(range(edits)):
+            at = (e + 1) * len(words) // (edits + 1)
+            words[at : at + (change != "added")] = [] if change == "dropped" else [f"new{e}"]
+        rows.append((k, f"{prose(k, 50)} {' '.join(words)} {prose(k + 100, 50)}"))
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.edits for r in decontamination.find_items(docs, benchmark).collect()}
+    assert {k: found.get((k, k)) for k, _ in items} == {k: int(share * len(text.split())) for k, text in items}
+
+
 def test_languages_and_their_spans(spark, empty):
     german = "der schnelle braune fuchs springt über den faulen hund und läuft durch die stadt nach hause".split()
     english = "the quick brown fox jumps over the lazy dog and runs through the town on its way back".split()
