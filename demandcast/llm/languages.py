@@ -16,12 +16,14 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# About so many labelled documents are learned from, and so many trigrams are kept.
+# About so many labelled documents of each language are learned from, and so many of its trigrams are kept.
 SAMPLE_DOCUMENTS = 20_000
 MOST_TRIGRAMS = 200_000
+# Parts in which the most frequent trigrams of a language are picked, so that no task ranks all of them.
+TRIGRAM_PARTS = 64
 # What a switch of language costs, in natural log units, and the most that one word can say.
 SWITCH_PENALTY = 12.0
 WORD_LIMIT = 8.0
@@ -123,13 +125,15 @@ class LanguageModel:
 
 
 def learn_languages(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
-    """Learn from the ``text`` of about ``sample`` documents with a ``lang``, chosen by a hash of the text.
+    """Learn from about ``sample`` documents of every ``lang``, chosen by a hash of id and text.
 
-    Only sums leave the tasks: one row per language and trigram.
+    A language with no more documents than that is learned from all of them, however large
+    the others are. Only sums leave the tasks: one row per language and trigram.
     """
-    labelled = docs.filter("lang is not null and text is not null").select("lang", "text")
-    share = min(1.0, sample / max(1, labelled.count()))
-    chosen = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    labelled = docs.filter("lang is not null and text is not null").select("doc_id", "lang", "text")
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("documents"))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000_000)) / 1_000_000_000
+    chosen = labelled.join(F.broadcast(sizes), "lang").filter(place * F.col("documents") < sample).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,7 +151,8 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Language
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in (langs, kinds, values, list(rows.values()))], names=["lang", "kind", "value", "n"])
 
     counts = chosen.mapInArrow(count, "lang string, kind string, value string, n long").groupBy("kind", "value", "lang").agg(F.sum("n").alias("n"))
-    frequent = counts.orderBy(F.col("kind") == "trigram", F.desc("n"), "value", "lang").limit(MOST_TRIGRAMS).collect()
+    part = Window.partitionBy("lang", "kind", F.pmod(F.xxhash64("value"), F.lit(TRIGRAM_PARTS))).orderBy(F.desc("n"), "value")
+    frequent = counts.withColumn("rank", F.row_number().over(part)).filter(F.col("rank") <= MOST_TRIGRAMS // TRIGRAM_PARTS).collect()
     languages = sorted({row["lang"] for row in frequent})
     tables = {"script": {}, "trigram": {}}
     for row in frequent:

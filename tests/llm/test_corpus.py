@@ -279,6 +279,15 @@ def test_languages_and_their_spans(spark, empty):
     assert {r.lang_pred for r in languages.identify_languages(spark.createDataFrame(tests, "doc_id long, text string, lang string"), nothing).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_a_large_table(spark):
+    greek, dutch = "η γρήγορη αλεπού πηδά πάνω από τον σκύλο", "de snelle bruine vos springt over de luie hond en loopt naar huis"
+    rows = [(k, prose(k, 30), "en") for k in range(3000)] + [(k, greek, "el") for k in range(3000, 3003)] + [(k, dutch, "nl") for k in range(3003, 3006)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = languages.learn_languages(docs, sample=100)
+    assert model.languages == ["el", "en", "nl"]
+    assert [model.label(text)[:2] for text in (greek, dutch, prose(1, 30))] == [("el", 1.0), ("nl", 1.0), ("en", 1.0)]
+
+
 def test_pipeline_keeps_columns_and_drops_copies(spark, docs, texts, scratch_dir):
     import corpus_pipeline
 
