@@ -110,6 +110,11 @@ class LanguageModel:
                 label, end = before, at
         return [(label, 0, end), *reversed(spans)]
 
+    def known_share(self, text: str | None) -> float:
+        """Share of a text's letters in words written in a script of any learned language."""
+        words = LETTERS.findall(text or "")
+        return sum(len(w) for w in words if script(w) in self.scripts) / max(1, sum(map(len, words)))
+
     def label(self, text: str | None) -> tuple[str, float, list[dict]]:
         """Language of most letters, its share of all letters, and the labelled spans."""
         words = LETTERS.findall(text or "")
@@ -188,15 +193,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
-    """``docs`` of which one learned language has at least ``least_score`` of the letters.
+    """``docs`` of which all learned languages together have at least ``least_score`` of the letters.
 
-    Texts without letters go, and so do those mostly in other scripts.
+    A text may mix any number of them. Every word in a script of a learned language is
+    labelled with one, so the scripts decide. Texts without letters go, and so do those
+    mostly in other scripts.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
-            yield batch.filter(pa.array([known.label(text)[1] >= least_score for text in batch.column("text").to_pylist()], pa.bool_()))
+            yield batch.filter(pa.array([known.known_share(text) >= least_score for text in batch.column("text").to_pylist()], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -288,6 +288,19 @@ def test_rare_languages_are_learned_from_a_large_table(spark):
     assert [model.label(text)[:2] for text in (greek, dutch, prose(1, 30))] == [("el", 1.0), ("nl", 1.0), ("en", 1.0)]
 
 
+def test_texts_in_several_learned_languages_are_kept(spark):
+    parts = {
+        "de": "der schnelle braune fuchs springt über den faulen hund und läuft nach hause",
+        "el": "η γρήγορη αλεπού πηδά πάνω από τον τεμπέλη σκύλο και τρέχει στο σπίτι",
+        "ru": "быстрая лиса прыгает через ленивую собаку и бежит домой через город",
+    }
+    model = languages.learn_languages(spark.createDataFrame([(k, t, lang) for k, (lang, t) in enumerate(parts.items())], "doc_id long, text string, lang string"))
+    mixed = " ".join(parts.values())
+    assert model.label(mixed)[1] < 0.5
+    tests = spark.createDataFrame([(1, mixed), (2, "日本語 " * 9 + "hund"), (3, "12 !"), (4, None)], "doc_id long, text string")
+    assert [r.doc_id for r in languages.keep_identified(tests, model).collect()] == [1]
+
+
 def test_pipeline_keeps_columns_and_drops_copies(spark, docs, texts, scratch_dir):
     import corpus_pipeline
 
