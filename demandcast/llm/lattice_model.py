@@ -72,7 +72,7 @@ class Spelling:
             text = SPACE + word.decode("utf-8", "replace")
             edges = matches(text)
             total = path_sums(text, edges)[-1]
-            return math.log10(total) if total > LEAST_SUM else log10_path_sum(text, edges)
+            return math.log10(total) if total > LEAST_SUM else log10_path_sums(text, edges)[-1]
 
         return score
 
@@ -85,14 +85,36 @@ def path_sums(text: str, edges: list) -> list[float]:
     return sums
 
 
-def log10_path_sum(text: str, edges: list) -> float:
-    """The same sum for the whole text in log space, where it is too small for a double."""
+def log10_plus(one: float, other: float) -> float:
+    """Log10 of the sum of two numbers given by theirs, of which one may be zero."""
+    top = max(one, other)
+    return top + math.log10(1 + 10 ** (min(one, other) - top))
+
+
+def log10_path_sums(text: str, edges: list) -> list[float]:
+    """The same sums in log space, for texts whose sum is too small for a double."""
     logs = [0.0] + [-math.inf] * len(text)
     for last, (length, _, p) in edges:
-        one, other = logs[last + 1], logs[last + 1 - length] + math.log10(p)
-        top = max(one, other)
-        logs[last + 1] = top + math.log10(1 + 10 ** (min(one, other) - top))
-    return logs[-1]
+        logs[last + 1] = log10_plus(logs[last + 1], logs[last + 1 - length] + math.log10(p))
+    return logs
+
+
+def expected_pieces(text: str, edges: list) -> Iterator[tuple[str | None, float]]:
+    """How often each match is expected in a segmentation of ``text``, which may have any length."""
+    sums = path_sums(text, edges)
+    if sums[-1] > LEAST_SUM:
+        after = [0.0] * len(text) + [1 / sums[-1]]  # backward: all ways on from each place
+        for last, (length, piece, p) in reversed(edges):
+            onward = after[last + 1] * p
+            after[last + 1 - length] += onward
+            yield piece, onward * sums[last + 1 - length]
+    else:
+        logs = log10_path_sums(text, edges)
+        after = [-math.inf] * len(text) + [-logs[-1]]
+        for last, (length, piece, p) in reversed(edges):
+            onward = after[last + 1] + math.log10(p)
+            after[last + 1 - length] = log10_plus(after[last + 1 - length], onward)
+            yield piece, 10 ** (onward + logs[last + 1 - length])
 
 
 def count_words(docs: DataFrame, languages: int) -> DataFrame:
@@ -127,7 +149,6 @@ def count_words(docs: DataFrame, languages: int) -> DataFrame:
 def fit_spelling(words: DataFrame, vocabulary: Vocabulary, rounds: int = FITTING_ROUNDS) -> Spelling:
     """Fit piece probabilities to ``words`` with a count, each taken once.
 
-    Words so long that their probability falls below ``LEAST_SUM`` take no part in fitting.
     It starts from the vocabulary's own order of scores. Every round sends one expected
     count per piece to the driver, which is bounded by the vocabulary.
     """
@@ -149,14 +170,8 @@ def fit_spelling(words: DataFrame, vocabulary: Vocabulary, rounds: int = FITTING
             for batch in batches:
                 for word in batch.column("word").to_pylist():
                     text = SPACE + word.decode("utf-8", "replace")
-                    edges = matches(text)
-                    sums = path_sums(text, edges)
-                    if sums[-1] > LEAST_SUM:
-                        after = [0.0] * len(text) + [1 / sums[-1]]  # backward: all ways on from each place
-                        for last, (length, piece, p) in reversed(edges):
-                            onward = after[last + 1] * p
-                            after[last + 1 - length] += onward
-                            counts[piece] += onward * sums[last + 1 - length]
+                    for piece, expected in expected_pieces(text, matches(text)):
+                        counts[piece] += expected
             names = pa.array(list(counts), pa.string())
             yield pa.RecordBatch.from_arrays([names, pa.array(list(counts.values()), pa.float64())], names=["piece", "expected"])
 

@@ -102,6 +102,16 @@ def test_scores_sum_over_all_segmentations():
     assert score(b"x" * 500) == pytest.approx(math.log10(1 / 40) - 4 * 500)
 
 
+def test_long_words_take_part_in_fitting(spark):
+    """Each fitted piece of one long word has the share of its characters, as in a short one."""
+    pieces = Vocabulary({"▁": -1.0, "a": -2.0, "b": -3.0}, True)
+    for times in (10, 1000):
+        words = spark.createDataFrame([(("aab日" * times).encode(), 1)], "word binary, count long")
+        fitted = lattice_model.fit_spelling(words, pieces)
+        assert fitted.pieces.scores["a"] == pytest.approx(2 * fitted.pieces.scores["b"], rel=0.01)
+        assert 256 * fitted.byte == pytest.approx(fitted.pieces.scores["b"], rel=0.3)
+
+
 def test_likelihoods_count_training_words_only(docs, empty, texts):
     training = F.col("doc_id") % 3 != 0
     rows = {r.doc_id: r for r in lattice_model.score_documents(docs, vocabulary(), training).collect()}
