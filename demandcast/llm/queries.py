@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from demandcast.llm import lattice_model, near_duplicates
 from demandcast.llm.decontamination import find_items
+from demandcast.llm.divergence import source_divergence
 from demandcast.llm.languages import identify_languages, learn_languages
+from demandcast.llm.manifest import fold_proof, merkle_manifest, proof_text, row_hash
 from demandcast.llm.mixing import mix_documents
 from demandcast.llm.nearest_vectors import nearest_vectors, quantized
 from demandcast.llm.packed_ids import read_packed_ids, write_packed_ids
 from demandcast.llm.repeated_passages import repeated_passages
 from demandcast.llm.shards import assign_shards, document_sizes
 from demandcast.llm.token_counts import count_tokens
+from demandcast.llm.toxicity import learn_toxicity, score_toxicity
 from demandcast.llm.vocabulary import Vocabulary
 from demandcast.sources.tables import table_path
 from demandcast.storage import shared_path
@@ -99,3 +102,32 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, held_out = _documents(spark, tables_dir), _fold(5) == 0
     labelled = identify_languages(docs, learn_languages(docs.filter(~held_out)))
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def divergence_of_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Differences in word use between the sources of every language, and the terms that set each apart."""
+    return source_divergence(_documents(spark, tables_dir))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proof of every document, and whether it catches a text whose capitals were lost.
+
+    In about one document of three, the proof is checked against the text in small letters.
+    """
+    docs = _documents(spark, tables_dir)
+    folded = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    received = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, folded).otherwise(F.col("text"))
+    record = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select("doc_id", "lang", row_hash(*record, F.col("text")).alias("leaf"), row_hash(*record, received).alias("received"))
+    proof = merkle_manifest(leaves, "lang", ["doc_id"])
+    digest = F.sha2(proof_text(F.col("proof")), 256).alias("proof_sha256")
+    proven = proof.select("doc_id", "leaf", "subroot", "root", digest, fold_proof(F.col("received"), F.col("proof")).alias("folded_root"))
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; one fold in three is held out of training."""
+    docs, held_out = _documents(spark, tables_dir), _fold(3) == 1
+    model = learn_toxicity(docs, spark.read.parquet(table_path(tables_dir, "labels")).filter(~held_out))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "terms")
