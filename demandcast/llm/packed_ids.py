@@ -20,7 +20,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ from demandcast.llm.words import text_bytes
 # A block is closed once it holds so many ids.
 BLOCK_IDS = 65_536
 BLOCKS = "part long, first long, width int, ids binary, doc_ids array<long>, ends array<long>"
-# Words remembered per task.
+# Words remembered per Python worker.
 KNOWN_WORDS = 600_000
 
 
@@ -60,7 +62,8 @@ class WordEncoder:
     Each different part of a word is therefore encoded once and then remembered.
     """
 
-    _part_ends = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ɏ])(?=[!-@\[-`{-~])")
+    # Without the letter \u0130, whose small form ends in a mark that joins the sign after it.
+    _part_ends = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-\u012f\u0131-ɏ])(?=[!-@\[-`{-~])")
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -85,11 +88,17 @@ class WordEncoder:
         parts = {word: self._part_ends.split(word.decode("utf-8", "replace")) for word in words}
         new = list({part for found in parts.values() for part in found} - self._parts.keys())
         for part, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self._parts[part] = np.array(encoding.ids, dtype="<u4").tobytes()
+            self._parts[part] = array("I", encoding.ids).tobytes()
         for word, found in parts.items():
             self._words[word] = b"".join(map(self._parts.__getitem__, found))
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this Python worker: later tasks know the words of earlier ones."""
+    return WordEncoder(tokenizer_json)
+
+
 def write_packed_ids(docs: DataFrame, tokenizer_json: str, end_id: int, path: str) -> None:
     """Encode every whole text, append ``end_id`` and write packed blocks to ``path``.
 
@@ -102,7 +111,7 @@ def write_packed_ids(docs: DataFrame, tokenizer_json: str, end_id: int, path: st
     width = max(1, (size - 1).bit_length())
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer_json), np.array([end_id], dtype="<u4")
+        encoder, end = worker_encoder(tokenizer_json), np.array([end_id], dtype="<u4")
         part, first, held, ids, doc_ids, ends = TaskContext.get().partitionId(), 0, 0, [], [], []
 
         def block() -> pa.RecordBatch:
