@@ -73,3 +73,30 @@ def holiday_distance(dates: DataFrame, holidays: DataFrame) -> DataFrame:
         F.datediff("_next", "date").cast("int").alias("d_to_holiday_future"),
         F.datediff("date", "_prev").cast("int").alias("d_to_holiday_past"),
     )
+
+
+def store_holidays(dates: DataFrame, stores: DataFrame, holidays: DataFrame) -> DataFrame:
+    """``is_holiday`` per store and distinct date: observed holidays that apply to the store.
+
+    National ones apply everywhere, regional ones in the state and local ones in the city
+    of that name, whatever the case and the spaces around it. Each store's few places meet
+    the holidays by name; the calendar is spread over the stores without their sales.
+    """
+    name = lambda column: F.lower(F.trim(column))
+    per_place = (
+        observed_holidays(holidays)
+        .select("date", "locale", F.when(F.col("locale") == "National", "").otherwise(name(F.col("locale_name"))).alias("place"))
+        .groupBy("date", "locale", "place")
+        .agg(F.count(F.lit(1)).alias("holidays"))
+    )
+    places = {"National": F.lit(""), "Regional": name(F.col("state")), "Local": name(F.col("city"))}
+    pairs = F.array(*[F.struct(F.lit(locale).alias("locale"), place.alias("place")) for locale, place in places.items()])
+    applying = stores.select("store_nbr", F.inline(pairs)).join(per_place, ["locale", "place"])
+    counts = applying.groupBy("store_nbr", "date").agg(F.sum("holidays").alias("is_holiday"))
+    days = dates.select("date").distinct()
+    first, last = days.agg(F.min("date"), F.max("date")).first()
+    calendar = stores.select("store_nbr", F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))).alias("date"))
+    grid = calendar.join(F.broadcast(days), "date", "left_semi")
+    return grid.join(counts, ["store_nbr", "date"], "left").select(
+        "store_nbr", "date", F.coalesce("is_holiday", F.lit(0)).cast("long").alias("is_holiday")
+    )

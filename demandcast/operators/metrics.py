@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.forecast import clip_round, row_ape, strict_ape
 from demandcast.functions.stats import DECILES, describe_aggs, describe_columns
+from demandcast.operators.joins import broadcast_if_small
 
 
 def post_process(forecasts: DataFrame, actual: str = "target_07", prediction: str = "prediction") -> DataFrame:
@@ -112,3 +113,26 @@ def sample_units(forecasts: DataFrame, n: int = 5, seed: int = 42, unit: str = "
     ranked = units.orderBy(F.md5(F.concat(F.lit(f"{seed}:"), F.col(unit))), F.col(unit))
     chosen = ranked.limit(n)
     return forecasts.join(F.broadcast(chosen), unit, "left_semi")
+
+
+def surplus_and_shortage(forecasts: DataFrame, products: DataFrame, actual: str = "target_07") -> DataFrame:
+    """Units over- and under-supplied per model, store and perishability, had every forecast been ordered.
+
+    Equal rows count once. Items missing from ``products`` form groups with a null ``perishable``.
+    """
+    parts = F.split("unit_id", "_")
+    ordered = forecasts.distinct().select(
+        "model",
+        parts[1].cast("long").alias("store_nbr"),
+        parts[0].cast("long").alias("item_nbr"),
+        F.col(actual).alias("a"),
+        clip_round("prediction").alias("p"),
+    )
+    known = ordered.join(broadcast_if_small(products.select("item_nbr", "perishable")), "item_nbr", "left")
+    over = F.col("p") - F.col("a")
+    return known.groupBy("model", "store_nbr", "perishable").agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        F.sum("a").alias("actual_units"),
+        F.sum(F.greatest(over, F.lit(0.0))).alias("surplus_units"),
+        F.sum(F.greatest(-over, F.lit(0.0))).alias("shortage_units"),
+    )

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from demandcast.functions.calendar import calendar_features
 from demandcast.operators import metrics as M
 from demandcast.operators import profile as P
+from demandcast.operators.demand_groups import group_by_demand
 from demandcast.operators.encoding import CATEGORY_COLUMNS, fit_target_encoding, ordered_target_encode
 from demandcast.operators.enrich import attach_attributes, transactions_change
-from demandcast.operators.folds import TEST_START, assign_test_folds, backtest_splits, fold_bounds
-from demandcast.operators.holidays import holiday_counts, holiday_distance, holiday_flags
+from demandcast.operators.folds import TEST_START, assign_test_folds, backtest_splits, backtest_splits_with_gap, fold_bounds
+from demandcast.operators.holidays import holiday_counts, holiday_distance, holiday_flags, store_holidays
 from demandcast.operators.panel import daily_unit_sales, densify, selection_input
 from demandcast.operators.selection import (
     sale_gaps,
@@ -276,6 +277,12 @@ def _enriched(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataF
 # ---------------------------------------------------------------- holidays and context
 
 
+def store_locale_holidays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed holidays per store and sales date, by the store's own city and state."""
+    dates = _t(spark, tables_dir, "store_item_sales").select("date")
+    return store_holidays(dates, _t(spark, tables_dir, "stores"), _t(spark, tables_dir, "holidays_events"))
+
+
 def holiday_flags_by_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observed holidays per distinct sales date, whatever their locale."""
     return holiday_flags(_t(spark, tables_dir, "store_item_sales").select("date"), _t(spark, tables_dir, "holidays_events"))
@@ -372,6 +379,21 @@ def backtest_splits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backtest_splits(labelled.select("unit_id", "date"), _test_folds(selected)).select("unit_id", "date", "fold", "role")
 
 
+def backtest_gap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same folds, without training rows whose label is dated in the test block."""
+    selected = _selected(spark, tables_dir)
+    panel = dense_selected_panel(selected)
+    labelled = add_horizon_targets(panel, horizons=(7,)).where(F.col("target_07").isNotNull())
+    splits = backtest_splits_with_gap(labelled.select("unit_id", "date"), selected, _test_folds(selected))
+    return splits.select("unit_id", "date", "fold", "role")
+
+
+def group_series_by_demand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of stable series with a similar demand pattern before the test period."""
+    panel = dense_selected_panel(_selected(spark, tables_dir))
+    return group_by_demand(panel.where(F.col("date") < F.lit(TEST_START)))
+
+
 def target_encode_categories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Target-encoding lookup of family, city, state and type, fitted before the test start."""
     rows = _enriched(spark, tables_dir, ["date", "unit_sales", *CATEGORY_COLUMNS]).where(F.col("date") < F.lit(TEST_START))
@@ -444,3 +466,8 @@ def sample_series_forecasts_job(spark: SparkSession, tables_dir: str, n: int = 5
 def evaluate_backtests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare the models of the stored backtests by MAPE, median APE, WAPE and MAE."""
     return M.model_comparison(_processed(spark, tables_dir))
+
+
+def forecast_surplus_and_shortage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units that each model's forecasts would have over- and under-supplied per store."""
+    return M.surplus_and_shortage(_forecast_log(spark, tables_dir), _t(spark, tables_dir, "products"))
