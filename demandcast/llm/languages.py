@@ -30,7 +30,12 @@ WORD_LIMIT = 8.0
 # A language is written in a script if this share of its words is.
 SCRIPT_SHARE = 0.01
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = re.compile(r"[^\W\d_]+")
+# Codes such as keys and dates, which belong to no language.
+_CODES = re.compile(r"\S*\d\S*")
+# A text is foreign if it fits its language worse than the mean by so many standard deviations,
+# which are known from at least so many texts.
+FOREIGN, LEAST_TEXTS = 6.0, 50
 BEYOND_LATIN = re.compile("[\u0370-\U0010ffff]")
 # First code point and name of the letters' script, from there to the next row.
 SCRIPTS = [
@@ -43,6 +48,15 @@ SCRIPTS = [
 _SCRIPT_STARTS = [start for start, _ in SCRIPTS]
 
 
+def words_of(text: str | None) -> list[str]:
+    """Runs of letters in a text."""
+    words = _LETTERS.findall(text or "")
+    if not all(map(str.isalpha, words)):
+        # The pattern takes fractions, circled and raised numbers for letters.
+        words = [word for word in ("".join(filter(str.isalpha, word)) for word in words) if word]
+    return words
+
+
 def script(word: str) -> str:
     """Script of a word's first letter."""
     return SCRIPTS[bisect(_SCRIPT_STARTS, ord(word[0])) - 1][1]
@@ -62,8 +76,11 @@ class LanguageModel:
     scores: dict[str, list[float]]
     unseen: list[float]
     scripts: dict[str, list[bool]]
+    # Per language: mean fit of its texts, their variance and that of their words.
+    usual: dict[str, tuple[float, float, float]] = field(default_factory=dict)
     _rows: dict[str, int] = field(default_factory=dict, repr=False)
     _table: np.ndarray | None = field(default=None, repr=False)
+    _fits: dict[tuple[str, int], float] = field(default_factory=dict, repr=False)
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """One row per word and one column per language, the best candidate at 0.
@@ -110,14 +127,41 @@ class LanguageModel:
                 label, end = before, at
         return [(label, 0, end), *reversed(spans)]
 
+    def fit(self, words: list[str], language: int) -> list[float]:
+        """Mean log probability of each word's trigrams in a language."""
+        if len(self._fits) > 400_000:
+            self._fits.clear()
+        found = []
+        for word in words:
+            value = self._fits.get((word, language))
+            if value is None:
+                grams = trigrams(word)
+                value = self._fits[word, language] = sum(self.scores.get(gram, self.unseen)[language] for gram in grams) / len(grams)
+            found.append(value)
+        return found
+
     def known_share(self, text: str | None) -> float:
-        """Share of a text's letters in words written in a script of any learned language."""
-        words = LETTERS.findall(text or "")
-        return sum(len(w) for w in words if script(w) in self.scripts) / max(1, sum(map(len, words)))
+        """Share of a text's letters in spans that read like a learned language.
+
+        Codes don't count, unless there is nothing else. Repeated words count once.
+        """
+        words = words_of(_CODES.sub(" ", text or "")) or words_of(text)
+        if not words or not self.languages:
+            return 0.0
+        known = 0
+        for language, start, end in self.spans(words):
+            written = [word for word in words[start:end] if script(word) in self.scripts]
+            if written and self.languages[language] in self.usual:
+                mean, of_texts, of_words = self.usual[self.languages[language]]
+                different = list(set(written))
+                if np.mean(self.fit(different, language)) < mean - FOREIGN * math.sqrt(of_texts + of_words / len(different)):
+                    continue
+            known += sum(map(len, written))
+        return known / sum(map(len, words))
 
     def label(self, text: str | None) -> tuple[str, float, list[dict]]:
         """Language of most letters, its share of all letters, and the labelled spans."""
-        words = LETTERS.findall(text or "")
+        words = words_of(text)
         if not words or not self.languages:
             return UNKNOWN, 0.0, []
         found, letters = self.spans(words), Counter()
@@ -144,7 +188,7 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Language
         for batch in batches:
             words: dict[str, Counter] = {}
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                words.setdefault(lang, Counter()).update(LETTERS.findall(text))
+                words.setdefault(lang, Counter()).update(words_of(text))
             rows: Counter = Counter()
             for lang, counts in words.items():
                 for word, n in counts.items():
@@ -192,12 +236,43 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(label, f"doc_id {doc_id}, lang_pred string, score double, spans array<struct<lang: string, word: int, words: int>>")
 
 
+def learn_usual_texts(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
+    """:func:`learn_languages` on four fifths of ``docs``, and how well the others fit their language.
+
+    About a tenth of ``sample`` texts per language tell the usual fit. A language with
+    fewer than ``LEAST_TEXTS`` of them has none, and takes any text in its script.
+    """
+    fold = F.pmod(F.xxhash64(F.lit("fold"), "doc_id", "text"), F.lit(5))
+    model = learn_languages(docs.filter(fold > 0), sample)
+    others = docs.filter((fold == 0) & F.col("lang").isin(model.languages) & F.col("text").isNotNull()).select("doc_id", "lang", "text")
+    sizes = others.groupBy("lang").agg(F.count("*").alias("documents"))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000_000)) / 1_000_000_000
+    chosen = others.join(F.broadcast(sizes), "lang").filter(place * F.col("documents") < sample / 10).select("lang", "text")
+
+    def fits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                words = [word for word in set(words_of(_CODES.sub(" ", text))) if script(word) in model.scripts]
+                if words:
+                    found = model.fit(words, model.languages.index(lang))
+                    rows.append((lang, len(words), float(np.mean(found)), float(np.var(found))))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["lang", "words", "fit", "variance"])
+
+    found = chosen.mapInArrow(fits, "lang string, words long, fit double, variance double").groupBy("lang")
+    summary = found.agg(F.count("*").alias("texts"), F.avg("fit").alias("mean"), F.var_pop("fit").alias("of_texts"), F.avg("variance").alias("of_words"))
+    model.usual = {row["lang"]: (row["mean"], row["of_texts"], row["of_words"]) for row in summary.collect() if row["texts"] >= LEAST_TEXTS}
+    model._fits.clear()
+    return model
+
+
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
     """``docs`` of which all learned languages together have at least ``least_score`` of the letters.
 
-    A text may mix any number of them. Every word in a script of a learned language is
-    labelled with one, so the scripts decide. Texts without letters go, and so do those
-    mostly in other scripts.
+    A text may mix any number of them: its spans are labelled first, and a span counts if it
+    reads like its language (see :func:`learn_usual_texts`) and stands in a learned script.
+    Texts without letters go, and so do those mostly in other languages.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -325,3 +325,27 @@ def test_pipeline_keeps_columns_and_drops_copies(spark, docs, texts, scratch_dir
     ids = {r.doc_id for r in rows}
     assert 20 not in ids and len(ids & {40, 41, 42, 43}) <= 1 and not ids & {30, 31, 32}
     assert all(re.search(r"\w", r.text) and 0 <= r.shard < 40 for r in rows)
+
+
+def test_numbers_that_look_like_letters_have_no_language(spark):
+    rows = spark.createDataFrame([(1, "\u00bd \u2461 \u00b2", "en"), (2, "the river", "en")], "doc_id long, text string, lang string")
+    model = languages.learn_languages(rows.filter("doc_id = 2"))
+    assert {r.doc_id: r.lang_pred for r in languages.identify_languages(rows, model).collect()} == {1: "und", 2: "en"}
+
+
+def test_texts_in_unlearned_languages_of_the_same_script_go(spark):
+    """Texts made up from common words of each language."""
+    common = {
+        "en": "the and that with from this have which their would there been water people time light house under between morning".split(),
+        "it": "che della sono con questa nella anche come quando tempo acqua casa gente luce sotto mattina fiume ponte verde sempre".split(),
+        "pl": "oraz jest przez nie wszystko czas woda ludzie dom pod rano rzeka most zielony zawsze kiedy takie jeszcze szczyt mgla".split(),
+    }
+    numbers = random.Random(6)
+    text = lambda lang, n=30: " ".join(numbers.choices(common[lang], k=n))
+    learned = [(k, text(lang), lang) for k, lang in enumerate(["en", "it"] * 400)]
+    model = languages.learn_usual_texts(spark.createDataFrame(learned, "doc_id long, text string, lang string"))
+    mixed, code = text("en") + " " + text("it"), "".join(numbers.choices("abcdef0123456789", k=40))
+    junk = " ".join("".join(numbers.choices("qwxzkjvbp", k=7)) for _ in range(30))
+    tests = [(1, text("en")), (2, text("it")), (3, mixed), (4, text("en", 3)), (5, text("en", 8) + " key=" + code), (6, text("pl")), (7, junk), (8, None), (9, "\u00bd 12")]
+    kept = languages.keep_identified(spark.createDataFrame(tests, "doc_id long, text string"), model)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 4, 5]
