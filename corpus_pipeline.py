@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.llm.decontamination import drop_contaminated
-from demandcast.llm.languages import keep_identified, learn_languages
+from demandcast.llm.languages import keep_identified, learn_usual_texts
 from demandcast.llm.mixing import take_mix
 from demandcast.llm.near_duplicates import drop_near_duplicates
 from demandcast.llm.shards import shard_documents
@@ -22,7 +22,7 @@ SHARDS = 40
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those mostly in no language of the corpus."""
-    return keep_identified(docs, learn_languages(docs))
+    return keep_identified(docs, learn_usual_texts(docs))
 
 
 def different(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
