@@ -181,6 +181,21 @@ def fit_spelling(words: DataFrame, vocabulary: Vocabulary, rounds: int = FITTING
     return spelling()
 
 
+def _most_frequent(words: DataFrame, most: int) -> DataFrame:
+    """The most frequent words, ``most`` at the utmost.
+
+    A histogram of the counts in steps of about 4% gives the least count, so no task has to
+    send its own most frequent words to find those of all.
+    """
+    step = F.floor(F.log2("count") * 16)
+    held = 0
+    for row in words.groupBy(step.alias("step")).agg(F.count("*").alias("words")).orderBy(F.desc("step")).collect():
+        held += row["words"]
+        if held > most:
+            return words.filter(step > row["step"])
+    return words
+
+
 def score_documents(docs: DataFrame, vocabulary: Vocabulary, training: Column) -> DataFrame:
     """Score every whole text with a model of the documents where ``training`` holds.
 
@@ -227,7 +242,7 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, training: Column) -
             yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("count"), scores], names=["word", "count", "scores"])
 
     words = checkpointed(counts.mapInArrow(weigh, "word binary, count long, scores array<double>"))
-    top = words.filter("count > 1").orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()
+    top = _most_frequent(words.filter("count > 1"), FREQUENT_WORDS).collect()
     table = np.array([[math.log10(row["count"] + 1), *row["scores"]] for row in top]).reshape(-1, kinds + 1)
     frequent = spark.sparkContext.broadcast(({bytes(row["word"]): k for k, row in enumerate(top)}, table))
     # The end has no spelling; without training documents it is as likely as not.

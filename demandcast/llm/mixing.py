@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from demandcast.llm.running_totals import running_totals
 from demandcast.llm.words import word_count
+from demandcast.operators.joins import broadcast_if_small
 from demandcast.storage import checkpointed
 
 # Weights of the sources in order of their names, used again and again.
@@ -89,6 +90,7 @@ def take_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int =
     mix = mix_documents(docs, weights, repeats, seed).filter("copies > 0")
     last = mix.groupBy(F.col("source").alias("mixed_source")).agg(F.max(F.struct("copies", "shuffle_key")).alias("last"))
     last = last.select("mixed_source", F.col("last.copies").alias("passes"), F.col("last.shuffle_key").alias("last_key"))
+    last = broadcast_if_small(checkpointed(last))
     key = F.xxhash64(docs["doc_id"], F.lit(seed))
     copies = last["passes"] - F.when(key <= last["last_key"], 0).otherwise(1)
     columns = [docs[c] for c in docs.columns]
