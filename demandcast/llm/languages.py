@@ -32,7 +32,7 @@ SCRIPT_SHARE = 0.01
 UNKNOWN = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
 # Codes such as keys and dates, which belong to no language.
-_CODES = re.compile(r"\S*\d\S*")
+_CODES = re.compile(r"(?<!\S)[^\s\d]*+\d\S*")
 # A text is foreign if it fits its language worse than the mean by so many standard deviations,
 # which are known from at least so many texts.
 FOREIGN, LEAST_TEXTS = 6.0, 50
