@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import re
-from bisect import bisect
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -30,13 +30,21 @@ WORD_LIMIT = 8.0
 # A language is written in a script if this share of its words is.
 SCRIPT_SHARE = 0.01
 UNKNOWN = "und"
+_SIGNS = [chr(code) for code in range(0x80, 0x20000)]
+# Fractions, circled and raised numbers, which the pattern would take for letters.
+_NUMBERS = "".join(sign for sign in _SIGNS if sign.isnumeric() and not sign.isalpha() and not sign.isdecimal())
+# Accents and vowel signs that follow their letter, and the invisible joiners between letters.
+_MARKS = "".join(sign for sign in _SIGNS if unicodedata.category(sign).startswith("M")) + "\u200c\u200d"
 _LETTERS = re.compile(r"[^\W\d_]+")
+_MARKED_LETTERS = re.compile(rf"[^\W\d_{_NUMBERS}]+(?:[{_MARKS}]+[^\W\d_{_NUMBERS}]*)*")
+_RARE = frozenset(_NUMBERS + _MARKS)
 # Codes such as keys and dates, which belong to no language.
 _CODES = re.compile(r"(?<!\S)[^\s\d]*+\d\S*")
 # A text is foreign if it fits its language worse than the mean by so many standard deviations,
 # which are known from at least so many texts.
 FOREIGN, LEAST_TEXTS = 6.0, 50
-BEYOND_LATIN = re.compile("[\u0370-\U0010ffff]")
+# Words that a task remembers: as many as fit so many scores, and trigrams that are summed at once.
+REMEMBERED_SCORES, TRIGRAMS_AT_ONCE = 1_600_000, 1_000_000
 # First code point and name of the letters' script, from there to the next row.
 SCRIPTS = [
     (0x0000, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "armenian"), (0x0590, "hebrew"),
@@ -45,81 +53,114 @@ SCRIPTS = [
     (0x3040, "kana"), (0x3100, "other"), (0x3400, "han"), (0xA000, "other"), (0xAC00, "hangul"), (0xD7B0, "other"),
     (0xF900, "han"), (0xFB00, "latin"), (0xFB1D, "hebrew"), (0xFB50, "arabic"), (0xFF00, "latin"), (0xFF66, "kana"), (0xFFA0, "other"), (0x20000, "han"),
 ]
-_SCRIPT_STARTS = [start for start, _ in SCRIPTS]
+SCRIPT_NAMES = list(dict.fromkeys(name for _, name in SCRIPTS))
+_SCRIPT_STARTS = np.array([start for start, _ in SCRIPTS])
+_SCRIPT_OF_START = np.array([SCRIPT_NAMES.index(name) for _, name in SCRIPTS])
 
 
 def words_of(text: str | None) -> list[str]:
-    """Runs of letters in a text."""
-    words = _LETTERS.findall(text or "")
-    if not all(map(str.isalpha, words)):
-        # The pattern takes fractions, circled and raised numbers for letters.
-        words = [word for word in ("".join(filter(str.isalpha, word)) for word in words) if word]
-    return words
+    """Runs of letters in a text, with the marks on them."""
+    text = text or ""
+    # The second pattern is right for every text, but ten times slower.
+    plain = text.isascii() or _RARE.isdisjoint(text)
+    return (_LETTERS if plain else _MARKED_LETTERS).findall(text)
 
 
-def script(word: str) -> str:
-    """Script of a word's first letter."""
-    return SCRIPTS[bisect(_SCRIPT_STARTS, ord(word[0])) - 1][1]
+def scripts_of(words: list[str]) -> np.ndarray:
+    """Place in ``SCRIPT_NAMES`` of the script of each word's first letter."""
+    first = np.fromiter((ord(word[0]) for word in words), dtype=np.int64, count=len(words))
+    return _SCRIPT_OF_START[np.searchsorted(_SCRIPT_STARTS, first, side="right") - 1]
 
 
-def trigrams(word: str) -> list[str]:
-    """Letter trigrams of a word with its ends marked."""
-    marked = f"<{word.lower()}>"
-    return [marked[i : i + 3] for i in range(len(marked) - 2)]
+def trigrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Letter trigrams of all words with their ends marked, as numbers, and the place of each one's word."""
+    marked = f"<{'><'.join(words).lower()}>"
+    signs = np.frombuffer(marked.encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
+    inside = (signs[:-2] != ord(">")) & (signs[1:-1] != ord(">"))
+    numbers = signs[:-2] << 42 | signs[1:-1] << 21 | signs[2:]
+    return numbers[inside], (np.cumsum(signs == ord("<")) - 1)[:-2][inside]
 
 
 @dataclass
 class LanguageModel:
-    """Trigram log probabilities per language, and the languages of each script."""
+    """Trigram counts per language, and the languages of each script.
+
+    ``grams`` holds all trigrams in order. Those of place ``k`` have the entries ``starts[k]``
+    to ``starts[k + 1]`` of ``owners`` (a language that has it) and ``gains`` (the log of its
+    count plus 1), so a trigram takes room only for the languages that have it.
+    """
 
     languages: list[str]
-    scores: dict[str, list[float]]
-    unseen: list[float]
-    scripts: dict[str, list[bool]]
+    grams: np.ndarray
+    starts: np.ndarray
+    owners: np.ndarray
+    gains: np.ndarray
+    totals: np.ndarray  # log of each language's trigrams
+    scripts: np.ndarray  # one row per script, one column per language
     # Per language: mean fit of its texts, their variance and that of their words.
     usual: dict[str, tuple[float, float, float]] = field(default_factory=dict)
-    _rows: dict[str, int] = field(default_factory=dict, repr=False)
-    _table: np.ndarray | None = field(default=None, repr=False)
-    _fits: dict[tuple[str, int], float] = field(default_factory=dict, repr=False)
-
-    def word_scores(self, words: list[str]) -> np.ndarray:
-        """One row per word and one column per language, the best candidate at 0.
-
-        A word in a script of none of the languages says nothing.
+    _places: dict[str, int] = field(default_factory=dict, repr=False)
+    _known: dict[str, np.ndarray] = field(default_factory=dict, repr=False)
+
+    def likelihoods(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Log probability of every word in every language, and the words' numbers of trigrams."""
+        numbers, word = trigrams(words)
+        sums = np.zeros((len(words), len(self.languages)))
+        for start in range(0, len(numbers) if len(self.grams) else 0, TRIGRAMS_AT_ONCE):
+            some, of = numbers[start : start + TRIGRAMS_AT_ONCE], word[start : start + TRIGRAMS_AT_ONCE]
+            place = np.minimum(np.searchsorted(self.grams, some), len(self.grams) - 1)
+            found = self.grams[place] == some
+            begin, owners = self.starts[place[found]], np.diff(self.starts)[place[found]]
+            entry = np.repeat(begin - np.cumsum(owners) + owners, owners) + np.arange(owners.sum())
+            cell = np.repeat(of[found] - of[0], owners) * len(self.languages) + self.owners[entry]
+            part = sums[of[0] : of[-1] + 1]
+            part += np.bincount(cell, self.gains[entry], minlength=part.size).reshape(part.shape)
+        lengths = np.bincount(word, minlength=len(words))
+        return sums - lengths[:, None] * self.totals, lengths
+
+    def places(self, words: list[str]) -> np.ndarray:
+        """Where ``_known`` describes each word, until the next call.
+
+        ``scores`` are relative to the best candidate, which has 0; a word in a script of none
+        of the languages says nothing. ``fits`` are mean log probabilities of the trigrams,
+        ``letters`` the words' lengths, and ``written`` tells whether their script is learned.
         """
-        new = [word for word in dict.fromkeys(words) if word not in self._rows]
-        if self._table is None or len(self._rows) + len(new) > len(self._table):
-            self._rows.clear()
+        new = [word for word in dict.fromkeys(words) if word not in self._places]
+        if not self._known or len(self._places) + len(new) > len(self._known["letters"]):
+            self._places.clear()
             new = list(dict.fromkeys(words))
-            self._table = np.zeros((max(400_000, len(new)), len(self.languages)), dtype=np.float32)
-        for word in new:
-            row = len(self._rows)
-            candidates = self.scripts.get(script(word))
-            if candidates:
-                sums = list(map(sum, zip(*[self.scores.get(gram, self.unseen) for gram in trigrams(word)], strict=True)))
-                best = max(s for s, may in zip(sums, candidates, strict=True) if may)
-                self._table[row] = [max(s - best, -WORD_LIMIT) if may else -WORD_LIMIT for s, may in zip(sums, candidates, strict=True)]
-            else:
-                self._table[row] = 0.0
-            self._rows[word] = row
-        return self._table[np.fromiter(map(self._rows.__getitem__, words), dtype=np.int64, count=len(words))]
-
-    def spans(self, words: list[str]) -> list[tuple[int, int, int]]:
-        """Best labelling as ``(language, first word, end)`` in order; empty without words."""
-        if not words:
-            return []
-        scores = self.word_scores(words).astype(np.float64)
+            room = max(REMEMBERED_SCORES // len(self.languages), len(new))
+            scores, fits = (np.zeros((room, len(self.languages)), dtype=np.float32) for _ in range(2))
+            self._known = {"scores": scores, "fits": fits, "letters": np.zeros(room, dtype=np.int64), "written": np.zeros(room, dtype=bool)}
+        if new:
+            start, end = len(self._places), len(self._places) + len(new)
+            sums, lengths = self.likelihoods(new)
+            may = self.scripts[scripts_of(new)]
+            best = np.where(may, sums, -np.inf).max(axis=1, keepdims=True)
+            written = may.any(axis=1)
+            best[~written] = 0.0
+            relative = np.where(may, np.maximum(sums - best, -WORD_LIMIT), -WORD_LIMIT)
+            self._known["scores"][start:end] = np.where(written[:, None], relative, 0.0)
+            self._known["fits"][start:end] = sums / lengths[:, None]
+            self._known["letters"][start:end] = np.fromiter(map(len, new), dtype=np.int64, count=len(new))
+            self._known["written"][start:end] = written
+            self._places.update(zip(new, range(start, end), strict=True))
+        return np.fromiter(map(self._places.__getitem__, words), dtype=np.int64, count=len(words))
+
+    def spans(self, places: np.ndarray) -> list[tuple[int, int, int]]:
+        """Best labelling of one or more words as ``(language, first word, end)`` in order."""
+        scores = self._known["scores"][places].astype(np.float64)
         main = int(scores.sum(axis=0).argmax())
         gained = np.cumsum(np.vstack([np.zeros(len(self.languages)), scores - scores[:, [main]]]), axis=0)
         if (gained - np.minimum.accumulate(gained, axis=0)).max() <= SWITCH_PENALTY:
-            return [(main, 0, len(words))]  # no stretch in another language is worth a switch
+            return [(main, 0, len(places))]  # no stretch in another language is worth a switch
         totals, came = scores[0].tolist(), []
         for row in scores[1:].tolist():
             best = max(totals)
             source, switched = totals.index(best), best - SWITCH_PENALTY
             came.append([k if total >= switched else source for k, total in enumerate(totals)])
             totals = [max(total, switched) + score for total, score in zip(totals, row, strict=True)]
-        label, end, spans = totals.index(max(totals)), len(words), []
+        label, end, spans = totals.index(max(totals)), len(places), []
         for at in range(len(came), 0, -1):
             before = came[at - 1][label]
             if before != label:
@@ -127,19 +168,6 @@ class LanguageModel:
                 label, end = before, at
         return [(label, 0, end), *reversed(spans)]
 
-    def fit(self, words: list[str], language: int) -> list[float]:
-        """Mean log probability of each word's trigrams in a language."""
-        if len(self._fits) > 400_000:
-            self._fits.clear()
-        found = []
-        for word in words:
-            value = self._fits.get((word, language))
-            if value is None:
-                grams = trigrams(word)
-                value = self._fits[word, language] = sum(self.scores.get(gram, self.unseen)[language] for gram in grams) / len(grams)
-            found.append(value)
-        return found
-
     def known_share(self, text: str | None) -> float:
         """Share of a text's letters in spans that read like a learned language.
 
@@ -148,28 +176,31 @@ class LanguageModel:
         words = words_of(_CODES.sub(" ", text or "")) or words_of(text)
         if not words or not self.languages:
             return 0.0
+        places = self.places(words)
+        letters, written = self._known["letters"][places], self._known["written"][places]
         known = 0
-        for language, start, end in self.spans(words):
-            written = [word for word in words[start:end] if script(word) in self.scripts]
-            if written and self.languages[language] in self.usual:
+        for language, start, end in self.spans(places):
+            readable = written[start:end]
+            if readable.any() and self.languages[language] in self.usual:
                 mean, of_texts, of_words = self.usual[self.languages[language]]
-                different = list(set(written))
-                if np.mean(self.fit(different, language)) < mean - FOREIGN * math.sqrt(of_texts + of_words / len(different)):
+                different = np.unique(places[start:end][readable])
+                if self._known["fits"][different, language].mean(dtype=float) < mean - FOREIGN * math.sqrt(of_texts + of_words / len(different)):
                     continue
-            known += sum(map(len, written))
-        return known / sum(map(len, words))
+            known += int(letters[start:end][readable].sum())
+        return known / int(letters.sum())
 
     def label(self, text: str | None) -> tuple[str, float, list[dict]]:
         """Language of most letters, its share of all letters, and the labelled spans."""
         words = words_of(text)
         if not words or not self.languages:
             return UNKNOWN, 0.0, []
-        found, letters = self.spans(words), Counter()
+        places = self.places(words)
+        letters, written = self._known["letters"][places], self._known["written"][places]
+        found, shares = self.spans(places), Counter()
         for language, start, end in found:
-            letters[language] += sum(map(len, words[start:end]))
-        best = min(letters, key=lambda k: (-letters[k], k))
-        foreign = sum(len(w) for w in words if script(w) not in self.scripts) if BEYOND_LATIN.search(text) else 0
-        score = max(0, letters[best] - foreign) / sum(letters.values())
+            shares[language] += int(letters[start:end].sum())
+        best = min(shares, key=lambda k: (-shares[k], k))
+        score = max(0, shares[best] - int(letters[~written].sum())) / int(letters.sum())
         return self.languages[best], score, [{"lang": self.languages[k], "word": a, "words": b - a} for k, a, b in found]
 
 
@@ -189,28 +220,30 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Language
             words: dict[str, Counter] = {}
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 words.setdefault(lang, Counter()).update(words_of(text))
-            rows: Counter = Counter()
             for lang, counts in words.items():
-                for word, n in counts.items():
-                    rows[lang, "script", script(word)] += n
-                    for gram in trigrams(word):
-                        rows[lang, "trigram", gram] += n
-            if rows:
-                langs, kinds, values = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (langs, kinds, values, list(rows.values()))], names=["lang", "kind", "value", "n"])
-
-    counts = chosen.mapInArrow(count, "lang string, kind string, value string, n long").groupBy("kind", "value", "lang").agg(F.sum("n").alias("n"))
+                if counts:
+                    different, n = list(counts), np.fromiter(counts.values(), dtype=np.int64, count=len(counts))
+                    numbers, word = trigrams(different)
+                    for kind, values, of in (("script", scripts_of(different), n), ("trigram", numbers, n[word])):
+                        value, place = np.unique(values, return_inverse=True)
+                        sums = np.bincount(place, of).astype(np.int64)
+                        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(value)), pa.array([kind] * len(value)), pa.array(value), pa.array(sums)], names=["lang", "kind", "value", "n"])
+
+    counts = chosen.mapInArrow(count, "lang string, kind string, value long, n long").groupBy("kind", "value", "lang").agg(F.sum("n").alias("n"))
     part = Window.partitionBy("lang", "kind", F.pmod(F.xxhash64("value"), F.lit(TRIGRAM_PARTS))).orderBy(F.desc("n"), "value")
     frequent = counts.withColumn("rank", F.row_number().over(part)).filter(F.col("rank") <= MOST_TRIGRAMS // TRIGRAM_PARTS).collect()
     languages = sorted({row["lang"] for row in frequent})
-    tables = {"script": {}, "trigram": {}}
+    place = {lang: k for k, lang in enumerate(languages)}
+    written = np.zeros((len(SCRIPT_NAMES), len(languages)))
     for row in frequent:
-        tables[row["kind"]].setdefault(row["value"], [0] * len(languages))[languages.index(row["lang"])] = row["n"]
-    totals = [sum(column) + len(tables["trigram"]) + 1 for column in zip(*tables["trigram"].values(), strict=True)] or [1] * len(languages)
-    words = list(map(sum, zip(*tables["script"].values(), strict=True)))
-    scores = {gram: [math.log((n + 1) / total) for n, total in zip(row, totals, strict=True)] for gram, row in tables["trigram"].items()}
-    scripts = {name: [n >= SCRIPT_SHARE * all_words for n, all_words in zip(row, words, strict=True)] for name, row in tables["script"].items()}
-    return LanguageModel(languages, scores, [-math.log(total) for total in totals], {k: v for k, v in scripts.items() if any(v)})
+        if row["kind"] == "script":
+            written[row["value"], place[row["lang"]]] = row["n"]
+    rows = sorted((row["value"], place[row["lang"]], row["n"]) for row in frequent if row["kind"] == "trigram")
+    numbers, owners, n = np.array(rows, dtype=np.int64).reshape(-1, 3).T
+    grams, starts = np.unique(numbers, return_index=True)
+    totals = np.log(np.bincount(owners, n, minlength=len(languages)) + len(grams) + 1)
+    scripts = (written > 0) & (written >= SCRIPT_SHARE * written.sum(axis=0))
+    return LanguageModel(languages, grams, np.append(starts, len(rows)), owners, np.log(n + 1), totals, scripts)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -253,17 +286,18 @@ def learn_usual_texts(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Langua
         for batch in batches:
             rows = []
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                words = [word for word in set(words_of(_CODES.sub(" ", text))) if script(word) in model.scripts]
-                if words:
-                    found = model.fit(words, model.languages.index(lang))
-                    rows.append((lang, len(words), float(np.mean(found)), float(np.var(found))))
+                words = list(set(words_of(_CODES.sub(" ", text))))
+                places = model.places(words) if words else np.zeros(0, dtype=np.int64)
+                places = places[model._known["written"][places]] if words else places
+                if len(places):
+                    found = model._known["fits"][places, model.languages.index(lang)].astype(float)
+                    rows.append((lang, len(places), float(found.mean()), float(found.var())))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["lang", "words", "fit", "variance"])
 
     found = chosen.mapInArrow(fits, "lang string, words long, fit double, variance double").groupBy("lang")
     summary = found.agg(F.count("*").alias("texts"), F.avg("fit").alias("mean"), F.var_pop("fit").alias("of_texts"), F.avg("variance").alias("of_words"))
     model.usual = {row["lang"]: (row["mean"], row["of_texts"], row["of_words"]) for row in summary.collect() if row["texts"] >= LEAST_TEXTS}
-    model._fits.clear()
     return model
 
 

@@ -333,6 +333,27 @@ def test_numbers_that_look_like_letters_have_no_language(spark):
     assert {r.doc_id: r.lang_pred for r in languages.identify_languages(rows, model).collect()} == {1: "und", 2: "en"}
 
 
+def test_marks_stay_in_their_words():
+    assert languages.words_of("हिन्दी भाषा, e\u0301te\u0301 a²b ½ x_y 7") == ["हिन्दी", "भाषा", "e\u0301te\u0301", "a", "b", "x", "y"]
+    assert languages.words_of(None) == languages.words_of("²½ 12") == []
+
+
+def test_word_likelihoods_are_sums_over_trigrams(spark, monkeypatch):
+    """Also where one call takes several steps, or forgets earlier words."""
+    texts = {"en": "the cat sat on the mat", "de": "die Katze saß auf der Matte"}
+    model = languages.learn_languages(spark.createDataFrame([(1, texts["en"], "en"), (2, texts["de"], "de")], "doc_id long, text string, lang string"))
+    counts = {lang: Counter(f"<{w.lower()}>"[i : i + 3] for w in text.split() for i in range(len(w))) for lang, text in texts.items()}
+    different = len(counts["en"] | counts["de"])
+    words = ["the", "Matte", "İx", "quartz", "a"]
+    want = [[sum(math.log((counts[lang][f"<{w.lower()}>"[i : i + 3]] + 1) / (counts[lang].total() + different + 1)) for i in range(len(w.lower()))) for lang in model.languages] for w in words]
+    monkeypatch.setattr(languages, "TRIGRAMS_AT_ONCE", 4)
+    assert np.allclose(model.likelihoods(words)[0], want)
+    before = [model.label(text) for text in texts.values()]
+    monkeypatch.setattr(languages, "REMEMBERED_SCORES", 8)
+    model._known.clear()
+    assert [model.label(text) for text in texts.values()] == before
+
+
 def test_texts_in_unlearned_languages_of_the_same_script_go(spark):
     """Texts made up from common words of each language."""
     common = {
