@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from demandcast.functions.forecast import clip_round, row_ape, strict_ape
 from demandcast.functions.stats import DECILES, describe_aggs, describe_columns
 from demandcast.operators.joins import broadcast_if_small
+from demandcast.operators.panel import daily_unit_sales
 
 
 def post_process(forecasts: DataFrame, actual: str = "target_07", prediction: str = "prediction") -> DataFrame:
@@ -136,3 +137,21 @@ def surplus_and_shortage(forecasts: DataFrame, products: DataFrame, actual: str
         F.sum(F.greatest(over, F.lit(0.0))).alias("surplus_units"),
         F.sum(F.greatest(-over, F.lit(0.0))).alias("shortage_units"),
     )
+
+
+def accuracy_by_day(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Accuracy of stored forecasts per model and date, against the sales known by now.
+
+    Forecasts equal in every column count once, and only for dates on which ``sales`` has
+    any row; a series without sales on such a date sold 0. Only sales of forecast dates are
+    summed. Both lists of dates have at most one row per calendar day, so they are broadcast.
+    """
+    relevant = sales.join(F.broadcast(forecasts.select("date").distinct()), "date", "left_semi")
+    log = forecasts.distinct().join(F.broadcast(relevant.select("date").distinct()), "date", "left_semi")
+    compared = log.join(daily_unit_sales(relevant.select("unit_id", "date", F.col("unit_sales").alias("a")), value="a"), ["unit_id", "date"], "left")
+    return compared.select("model", "date", F.coalesce("a", F.lit(0.0)).alias("a"), clip_round("prediction").alias("p")).groupBy("model", "date").agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        F.sum("a").alias("actual_units"),
+        F.sum("p").alias("forecast_units"),
+        wape("a", "p").alias("wape"),
+    )

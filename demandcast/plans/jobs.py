@@ -26,6 +26,7 @@ from demandcast.operators.selection import (
     series_profile,
     trim_upper_tail,
 )
+from demandcast.operators.stockouts import likely_stockouts
 from demandcast.operators.windows import (
     add_horizon_targets,
     add_lags,
@@ -471,3 +472,13 @@ def evaluate_backtests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_surplus_and_shortage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units that each model's forecasts would have over- and under-supplied per store."""
     return M.surplus_and_shortage(_forecast_log(spark, tables_dir), _t(spark, tables_dir, "products"))
+
+
+def forecast_accuracy_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of the stored forecasts per model and date, against the current sales history."""
+    return M.accuracy_by_day(_selection_rows(spark, tables_dir), _t(spark, tables_dir, "forecast_log"))
+
+
+def find_likely_stockouts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open days on which a stable series sold nothing, and the units that may have been lost."""
+    return likely_stockouts(_selected(spark, tables_dir), _t(spark, tables_dir, "store_transactions"))

@@ -25,9 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from demandcast.functions.keys import unit_key
+from demandcast.operators.metrics import accuracy_by_day
+from demandcast.operators.panel import selection_input
 from demandcast.operators.selection import series_profile
 from demandcast.sources.feed import merge_batch, read_merged
 from demandcast.sources.tables import SALES_FEED, write_table
+from demandcast.storage import materialize
 from demandcast.streaming.changes import CHANGE_SCHEMA, STATE_SCHEMA, supersede
 
 def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -65,6 +68,18 @@ def ingest_stream(spark: SparkSession, landing: str, history: str, checkpoint: s
     return read_merged(spark, history)
 
 
+def forecast_accuracy_stream(
+    spark: SparkSession, landing: str, forecasts: DataFrame, history: str, checkpoint: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Accuracy of stored forecasts per model and date, after all sales that have landed.
+
+    The sales are upserted into ``history`` by record id, so a late record or a correction
+    changes the day it belongs to, and a restart goes on where the last run stopped.
+    """
+    current = ingest_stream(spark, landing, history, checkpoint, files_per_batch)
+    return accuracy_by_day(materialize(spark, selection_input(current), "streamed-sales"), forecasts)
+
+
 def _write_batch(table: str, batch_id: int, rows: DataFrame) -> None:
     write_table(rows, posixpath.join(table, f"batch={batch_id:010d}"))
 
