@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.forecast import clip_round, row_ape, strict_ape
-from demandcast.functions.stats import DECILES, describe_aggs, describe_columns
+from demandcast.functions.stats import DECILES, describe_columns
 from demandcast.operators.joins import broadcast_if_small
 from demandcast.operators.panel import daily_unit_sales
+from demandcast.operators.percentiles import with_percentiles
 
 
 def post_process(forecasts: DataFrame, actual: str = "target_07", prediction: str = "prediction") -> DataFrame:
@@ -40,30 +41,39 @@ def strict_median_ape(actual: str = "target_07", prediction: str = "prediction")
 
 
 def error_summary(forecasts: DataFrame, keys: list[str], actual: str = "target_07", prediction: str = "prediction") -> DataFrame:
-    """WAPE, strict median APE and MAE of raw forecasts per ``keys``."""
-    return forecasts.groupBy(*keys).agg(
+    """WAPE, strict median APE and MAE of raw forecasts per ``keys``.
+
+    The median follows the rules of :func:`strict_median_ape`, over many tasks.
+    """
+    a, p = F.col(actual), F.col(prediction)
+    summary = forecasts.groupBy(*keys).agg(
         wape(actual, prediction).alias("wape"),
-        strict_median_ape(actual, prediction).alias("median_ape"),
+        F.coalesce(F.max((a == 0) & (p == 0)), F.lit(False)).alias("_undefined"),
         mae(actual, prediction).alias("mae"),
     )
+    median = F.when(~F.col("_undefined"), F.col("_percentiles")[0]).alias("median_ape")
+    return with_percentiles(summary, forecasts, keys, strict_ape(a, p), [0.5]).select(*keys, "wape", median, "mae")
 
 
 def model_comparison(processed: DataFrame, actual: str = "target_07", prediction: str = "prediction") -> DataFrame:
     """Per model, on post-processed rows: rows, MAPE, median APE, WAPE and MAE."""
-    return processed.groupBy("model").agg(
+    summary = processed.groupBy("model").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg("ape").alias("mape"),
-        F.median("ape").alias("median_ape"),
         wape(actual, prediction).alias("wape"),
         mae(actual, prediction).alias("mae"),
     )
+    median = F.col("_percentiles")[0].alias("median_ape")
+    return with_percentiles(summary, processed, ["model"], F.col("ape"), [0.5]).select("model", "rows", "mape", median, "wape", "mae")
 
 
 def ape_distribution(processed: DataFrame) -> DataFrame:
     """Per model: count, mean (MAPE), std, min, exact deciles and max of the row errors."""
-    return processed.groupBy("model").agg(*describe_aggs("ape", DECILES)).select(
-        "model", *describe_columns(DECILES)
+    summary = processed.groupBy("model").agg(
+        F.count("ape").alias("count"), F.avg("ape").alias("mean"), F.stddev_samp("ape").alias("std"), F.min("ape").alias("min"), F.max("ape").alias("max")
     )
+    found = with_percentiles(summary, processed, ["model"], F.col("ape"), DECILES).withColumnRenamed("_percentiles", "_q")
+    return found.select("model", *describe_columns(DECILES))
 
 
 def monthly_wape(processed: DataFrame, actual: str = "target_07", prediction: str = "prediction") -> DataFrame:
@@ -73,21 +83,23 @@ def monthly_wape(processed: DataFrame, actual: str = "target_07", prediction: st
     )
 
 
+def _monthly(processed: DataFrame) -> DataFrame:
+    """Per forecast month and model: rows, WAPE and median row error."""
+    dated = processed.withColumn("month", F.month("date"))
+    summary = dated.groupBy("month", "model").agg(F.count(F.lit(1)).alias("rows"), wape().alias("wape"))
+    found = with_percentiles(summary, dated, ["month", "model"], F.col("ape"), [0.5])
+    return found.select("month", "model", "rows", "wape", F.col("_percentiles")[0].alias("median_ape"))
+
+
 def monthly_median_ape(processed: DataFrame) -> DataFrame:
     """Median row error per forecast month and model."""
-    return processed.groupBy(F.month("date").alias("month"), "model").agg(
-        F.count(F.lit(1)).alias("rows"), F.median("ape").alias("median_ape")
-    )
+    return _monthly(processed).drop("wape")
 
 
 def median_monthly_metrics(processed: DataFrame) -> DataFrame:
     """Per model: months present, the median of monthly WAPE (NULLs skipped) and of
-    monthly median APE. One aggregation per month and model, then one per model."""
-    a, p = F.col("target_07"), F.col("prediction")
-    monthly = processed.groupBy(F.month("date").alias("month"), "model").agg(
-        F.try_divide(F.sum(F.abs(a - p)), F.sum(a)).alias("wape"), F.median("ape").alias("median_ape")
-    )
-    return monthly.groupBy("model").agg(
+    monthly median APE, over at most twelve months."""
+    return _monthly(processed).groupBy("model").agg(
         F.count(F.lit(1)).alias("months"),
         F.median("wape").alias("median_wape"),
         F.median("median_ape").alias("median_median_ape"),
