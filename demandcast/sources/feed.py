@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast.sources.tables import SALES_FEED, write_table
-from demandcast.storage import materialize
+from demandcast.storage import list_children, materialize
 
 FEED_COLUMNS = [f.name for f in SALES_FEED.fields]
 HISTORY_COLUMNS = ["date", "store_nbr", "item_nbr", "unit_sales", "onpromotion"]
@@ -94,3 +94,23 @@ def read_merged(spark: SparkSession, table: str) -> DataFrame:
     """Current view of a merged history table: one row per id, its newest arrival."""
     log = spark.read.schema(SALES_FEED).parquet(posixpath.join(table, "batch=*"))
     return current_records(log).select(*FEED_COLUMNS)
+
+
+def merge_with_changes(spark: SparkSession, table: str, batch: DataFrame, batch_name: str) -> DataFrame:
+    """:func:`merge_batch`, and what it changed in the current records.
+
+    Every arrival that supersedes the stored version of its id gives a row with the ``sign``
+    -1 and the old values, if there are any, and one with the ``sign`` 1 and its own. Exact
+    copies and older arrivals change nothing. Only batches whose names sort before
+    ``batch_name`` count as stored, so merging a batch again gives the same changes.
+    """
+    merge_batch(spark, table, batch, batch_name)
+    own = f"batch={batch_name}"
+    new = spark.read.schema(SALES_FEED).parquet(posixpath.join(table, own)).select(F.struct(*FEED_COLUMNS).alias("new"))
+    earlier = [posixpath.join(table, name) for name in list_children(spark, table) if name.startswith("batch=") and name < own]
+    log = spark.read.schema(SALES_FEED).parquet(*earlier) if earlier else spark.createDataFrame([], SALES_FEED)
+    known = current_records(log.join(new, F.col("id").eqNullSafe(F.col("new.id")), "left_semi")).select(F.struct(*FEED_COLUMNS).alias("old"))
+    pairs = new.join(known, F.col("new.id").eqNullSafe(F.col("old.id")), "left")
+    superseding = pairs.where(F.col("old").isNull() | (F.col("new.loaded_at") > F.col("old.loaded_at")))
+    signed = F.array(F.struct(F.lit(-1).alias("sign"), F.col("old").alias("record")), F.struct(F.lit(1).alias("sign"), F.col("new").alias("record")))
+    return superseding.select(F.inline(signed)).where("record is not null").select("sign", "record.*")

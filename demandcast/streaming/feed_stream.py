@@ -11,10 +11,9 @@ Progress lives in each query's checkpoint folder; every micro-batch writes its o
 to a folder named by its batch id, so a batch replayed after a failure overwrites its
 own output and nothing is lost or counted twice.
 
-Corrections need the previous version of a record. :func:`record_changes` keeps the
-current version of every id in the streaming state store and emits, for each arrival
-that supersedes it, a retraction of the old version and an insertion of the new one;
-totals and profiles then aggregate these signed changes.
+Corrections need the previous version of a record. Each micro-batch is joined to the
+versions stored so far, which gives a retraction of the old version and an insertion of
+the new one; totals and profiles then aggregate these signed changes.
 """
 
 from __future__ import annotations
@@ -22,16 +21,15 @@ from __future__ import annotations
 import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from demandcast.functions.keys import unit_key
 from demandcast.operators.metrics import accuracy_by_day
 from demandcast.operators.panel import selection_input
 from demandcast.operators.selection import series_profile
-from demandcast.sources.feed import merge_batch, read_merged
+from demandcast.sources.feed import merge_batch, merge_with_changes, read_merged
 from demandcast.sources.tables import SALES_FEED, write_table
 from demandcast.storage import materialize
-from demandcast.streaming.changes import CHANGE_SCHEMA, STATE_SCHEMA, supersede
+
 
 def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """The landing folder as a stream with the fixed feed schema, oldest files first."""
@@ -41,14 +39,6 @@ def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int | N
     return reader.parquet(landing)
 
 
-def record_changes(feed: DataFrame) -> DataFrame:
-    """Signed changes of current records: a retraction and an insertion per superseding
-    arrival, keyed by record id in the state store (no cutoff, so late records count)."""
-    return feed.groupBy("id").applyInPandasWithState(
-        supersede, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def _run(query_builder, checkpoint: str, once: bool = True):
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer
@@ -86,17 +76,16 @@ def _write_batch(table: str, batch_id: int, rows: DataFrame) -> None:
 
 def store_daily_totals_stream(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep per-store daily record counts and sales totals of current records."""
-    changes = record_changes(read_feed_stream(spark, landing, files_per_batch))
-
     def fold(batch: DataFrame, batch_id: int) -> None:
-        per_day = batch.groupBy("store_nbr", "date").agg(
+        changes = merge_with_changes(spark, posixpath.join(table, "records"), batch, f"{batch_id:010d}")
+        per_day = changes.groupBy("store_nbr", "date").agg(
             F.sum("sign").alias("records"),
             F.sum(F.col("sign") * F.col("unit_sales")).alias("sales"),
             F.sum(F.when(F.col("unit_sales").isNotNull(), F.col("sign")).otherwise(0)).alias("valued"),
         )
         _write_batch(table, batch_id, per_day)
 
-    _run(changes.writeStream.foreachBatch(fold), checkpoint)
+    _run(read_feed_stream(spark, landing, files_per_batch).writeStream.foreachBatch(fold), checkpoint)
     return read_store_daily_totals(spark, table)
 
 
@@ -117,16 +106,15 @@ def read_store_daily_totals(spark: SparkSession, table: str) -> DataFrame:
 def series_profile_stream(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep the per-series sale-day profile of valid current records (an item, a value,
     not a return); a correction that makes a record invalid removes its day."""
-    changes = record_changes(read_feed_stream(spark, landing, files_per_batch))
-
     def fold(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(
+        changes = merge_with_changes(spark, posixpath.join(table, "records"), batch, f"{batch_id:010d}")
+        valid = changes.where(
             F.col("item_nbr").isNotNull() & F.col("unit_sales").isNotNull() & (F.col("unit_sales") >= 0)
         )
         per_day = valid.groupBy(unit_key().alias("unit_id"), "date").agg(F.sum("sign").alias("records"))
         _write_batch(table, batch_id, per_day)
 
-    _run(changes.writeStream.foreachBatch(fold), checkpoint)
+    _run(read_feed_stream(spark, landing, files_per_batch).writeStream.foreachBatch(fold), checkpoint)
     return read_series_profile(spark, table)
 
 
