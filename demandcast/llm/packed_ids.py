@@ -18,14 +18,14 @@ range of ids can be unpacked by itself with a few numpy operations.
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,18 +35,24 @@ from demandcast.llm.words import text_bytes
 # A block is closed once it holds so many ids.
 BLOCK_IDS = 65_536
 BLOCKS = "part long, first long, width int, ids binary, doc_ids array<long>, ends array<long>"
-# Words remembered per Python worker.
-KNOWN_WORDS = 600_000
+# Bytes of text encoded at a time: the more, the fewer words are encoded again.
+TEXT_BYTES = 1 << 24
+# Widths at which packed ids are plain integers.
+WHOLE_BYTES = {8: "<u1", 16: "<u2", 32: "<u4"}
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
     """Pack ``ids`` into ``width`` bits each, lowest bit first."""
+    if width in WHOLE_BYTES:
+        return ids.astype(WHOLE_BYTES[width]).tobytes()
     bits = (ids.astype(np.uint32)[:, None] >> np.arange(width, dtype=np.uint32)) & np.uint32(1)
     return np.packbits(bits.astype(np.uint8).ravel(), bitorder="little").tobytes()
 
 
 def unpack(packed: bytes, width: int, start: int, end: int) -> np.ndarray:
     """Ids number ``start`` to ``end`` (exclusive) of a packed block, as 32-bit integers."""
+    if width in WHOLE_BYTES:
+        return np.frombuffer(packed, dtype=WHOLE_BYTES[width])[start:end].astype("<u4")
     first_bit = np.arange(start, end, dtype=np.int64) * width
     data = np.frombuffer(packed + bytes(8), dtype=np.uint8)
     at, value = first_bit >> 3, np.zeros(end - start, dtype=np.uint64)
@@ -55,15 +61,28 @@ def unpack(packed: bytes, width: int, start: int, end: int) -> np.ndarray:
     return ((value >> (first_bit & 7).astype(np.uint64)) & np.uint64((1 << width) - 1)).astype("<u4")
 
 
+def _spread(lists: pa.ListArray, chosen: pa.ListArray) -> pa.ListArray:
+    """For every entry of ``chosen``, the ``lists`` with its numbers, joined."""
+    taken = lists.take(chosen.flatten())
+    return pa.ListArray.from_arrays(taken.offsets.take(chosen.offsets), taken.flatten())
+
+
+def _numbered(texts: pa.StringArray) -> tuple[pa.ListArray, pa.StringArray]:
+    """The words of every text as numbers, and the different words."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    return pa.ListArray.from_arrays(split.offsets, words.indices), words.dictionary
+
+
 class WordEncoder:
-    """Ids of whole texts by a tokenizer that drops white space.
+    """Ids of whole texts by a tokenizer that drops white space and writes all letters small.
 
     Such a tokenizer treats words apart, and also a letter and the ASCII sign after it.
-    Each different part of a word is therefore encoded once and then remembered.
+    Each different part of a word is therefore encoded once for all texts of a call.
     """
 
     # Without the letter \u0130, whose small form ends in a mark that joins the sign after it.
-    _part_ends = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-\u012f\u0131-ɏ])(?=[!-@\[-`{-~])")
+    _part_ends = "([A-Za-zÀ-ÖØ-öø-\u012f\u0131-ɏ])([!-@\\[-`{-~])"
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -71,31 +90,22 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
-        self._words: dict[bytes, bytes] = {}
-        self._parts: dict[str, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Ids of every UTF-8 text, without special tokens."""
-        split = [text.split() for text in texts]
-        if len(self._words) > KNOWN_WORDS:
-            self._words.clear()
-            self._parts.clear()
-        self._learn({word for words in split for word in words if word not in self._words})
-        ids = self._words.__getitem__
-        return [np.frombuffer(b"".join(map(ids, words)), dtype="<u4") for words in split]
-
-    def _learn(self, words: set[bytes]) -> None:
-        parts = {word: self._part_ends.split(word.decode("utf-8", "replace")) for word in words}
-        new = list({part for found in parts.values() for part in found} - self._parts.keys())
-        for part, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self._parts[part] = array("I", encoding.ids).tobytes()
-        for word, found in parts.items():
-            self._words[word] = b"".join(map(self._parts.__getitem__, found))
+        by_text, words = _numbered(pa.array(texts, pa.binary()).view(pa.string()))
+        by_word, parts = _numbered(pc.replace_substring_regex(pc.ascii_lower(words), self._part_ends, r"\1 \2"))
+        different = [part.decode("utf-8", "replace") for part in parts.view(pa.binary()).to_pylist()]
+        encodings = self._tokenizer.encode_batch_fast(different, add_special_tokens=False)
+        by_part = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+        found = _spread(_spread(by_part, by_word), by_text)
+        ids, ends = found.flatten().to_numpy(), found.offsets.to_numpy()
+        return [ids[start:end] for start, end in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=1)
 def worker_encoder(tokenizer_json: str) -> WordEncoder:
-    """The encoder of this Python worker: later tasks know the words of earlier ones."""
+    """The encoder of this Python worker, which later tasks use again."""
     return WordEncoder(tokenizer_json)
 
 
@@ -119,8 +129,10 @@ def write_packed_ids(docs: DataFrame, tokenizer_json: str, end_id: int, path: st
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
         for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
+            ends_at = np.cumsum(pc.binary_length(whole.column("text")).to_numpy(zero_copy_only=False), dtype=np.int64)
+            cuts = np.flatnonzero(np.diff(ends_at // TEXT_BYTES)) + 1
+            for at, until in pairwise([0, *cuts.tolist(), whole.num_rows]):
+                batch = whole.slice(at, until - at)
                 for doc_id, found in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist()), strict=True):
                     ids += [found, end]
                     held += len(found) + 1
