@@ -3,6 +3,7 @@ post-processing, metric and encoding operators."""
 
 import datetime as dt
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from demandcast.operators.metrics import error_summary, model_comparison, post_p
 from demandcast.operators.panel import daily_unit_sales, densify
 from demandcast.operators.selection import select_stable, series_profile, stability_flags
 from demandcast.operators.windows import add_horizon_targets, add_lags, add_rolling_stats, add_year_ago_lags
+from demandcast.plans.features import series_features
 
 D = dt.date
 
@@ -223,3 +225,11 @@ def test_grouped_encoding_matches_per_group_fits(spark):
         enc = {r.family: r.family_enc for r in apply_target_encoding(new.where(F.col("grp") == g), single, ["family"]).collect()}
         for v in ("A", "B", None, "Z"):
             assert _approx(got[(g, v)], enc[v]), (g, v)
+
+
+def test_series_features_run_as_compiled_methods(spark, capsys):
+    """The JVM interprets methods of more than 8,000 bytes for good, which made the features three times slower."""
+    panel = spark.createDataFrame([("1_1", dt.date(2017, 1, 1), 2.0)], "unit_id string, date date, unit_sales double")
+    series_features(panel).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
