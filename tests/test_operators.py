@@ -230,6 +230,12 @@ def test_grouped_encoding_matches_per_group_fits(spark):
 def test_series_features_run_as_compiled_methods(spark, capsys):
     """The JVM interprets methods of more than 8,000 bytes for good, which made the features three times slower."""
     panel = spark.createDataFrame([("1_1", dt.date(2017, 1, 1), 2.0)], "unit_id string, date date, unit_sales double")
-    series_features(panel).explain("codegen")
+    # An adaptive plan has no generated code before it runs.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        series_features(panel).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000
